@@ -85,7 +85,7 @@ def dedupe_records(records: DataFrame, columns=("topic_partition", "record_offse
     return records.select(*columns).distinct()
 
 
-def dedupe_record_stream(records: DataFrame, delay: str = "1 hour") -> DataFrame:
+def dedupe_record_stream(records: DataFrame, delay: str = "6 hours") -> DataFrame:
     """One row per record of a stream, with bounded state.
 
     Copies carry the same broker timestamp, and records arrive in broker-time

@@ -27,7 +27,7 @@ class MonitorTargets:
     checkpoints: str
 
 
-def decoded_stream(raw: DataFrame, dedupe_delay: str = "1 hour", published_as_text: bool = False) -> DataFrame:
+def decoded_stream(raw: DataFrame, dedupe_delay: str = "6 hours", published_as_text: bool = False) -> DataFrame:
     """Decoded alarms, one per broker record (copies removed with bounded state)."""
     return decode_alarms(dedupe_record_stream(raw, dedupe_delay), keep=DETAIL_KEEP, published_as_text=published_as_text)
 
@@ -37,7 +37,7 @@ def impact_stream(
     mode: str = "complete",
     lateness: str = "2 hours",
     exact: bool = False,
-    dedupe_delay: str = "1 hour",
+    dedupe_delay: str = "6 hours",
     keep_window: bool = False,
 ) -> DataFrame:
     """Hourly impact of a record stream for an output ``mode``.
