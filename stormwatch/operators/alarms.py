@@ -78,11 +78,13 @@ def decode_alarms(
 def dedupe_records(records: DataFrame, columns=("topic_partition", "record_offset", "msg_key", "msg_value", "msg_timestamp")) -> DataFrame:
     """One row per (topic_partition, record_offset) of a batch table.
 
-    Rows that share partition and offset are copies of one record, so a hash
-    ``distinct`` over the needed columns removes them with map-side reduction
-    and an evenly spread shuffle (offsets are unique per partition).
+    Rows that share partition and offset are copies of one record.  The
+    aggregate is keyed on the record position only (offsets are unique per
+    partition, so the shuffle is evenly spread and reduced map-side); keeping
+    the payload out of the key also stops filters on decoded fields from being
+    pushed below it and parsing every message twice.
     """
-    return records.select(*columns).distinct()
+    return records.select(*columns).dropDuplicates(["topic_partition", "record_offset"])
 
 
 def dedupe_record_stream(records: DataFrame, delay: str = "6 hours") -> DataFrame:

@@ -40,31 +40,53 @@ def hourly_impact(
     alarms - and in a stream with a per-group set, since streams cannot chain
     aggregates in complete mode.
     """
-    windowed = tumbling_window(alarms.filter(F.col("event_time").isNotNull()), size)
-    keys = [F.col("window")] + [F.col(c) for c in GROUP]
-    if exact and not alarms.isStreaming:
-        per_station = windowed.groupBy(*keys, "station_id").agg(
-            F.count("alarm_id").alias("_alarms"),
-            F.sum("duration_min").alias("_dur_sum"),
-            F.count("duration_min").alias("_dur_n"),
-            F.max("rain_mm").alias("_rain"),
-        )
-        grouped = per_station.groupBy(*keys).agg(
-            F.count("station_id").alias("affected_stations"),
-            F.sum("_alarms").alias("alarm_count"),
-            (F.sum("_dur_sum") / F.sum("_dur_n")).alias("avg_duration_min"),
-            F.max("_rain").alias("max_rain_mm"),
-        )
-    else:
-        stations = (
-            F.size(F.collect_set("station_id")) if exact else F.approx_count_distinct("station_id", rsd)
+    timed = alarms.filter(F.col("event_time").isNotNull())
+    if not alarms.isStreaming and not keep_window:
+        # Batch: group on the window start (a plain timestamp key); for exact
+        # counts reduce to one row per (group, station) first.
+        keyed = timed.select(
+            F.window("event_time", size)["start"].alias("window_start"), *GROUP,
+            "station_id", "alarm_id", "duration_min", "rain_mm",
         )
-        grouped = windowed.groupBy(*keys).agg(
-            stations.cast("long").alias("affected_stations"),
-            F.count("alarm_id").alias("alarm_count"),
-            F.avg("duration_min").alias("avg_duration_min"),
-            F.max("rain_mm").alias("max_rain_mm"),
+        keys = ["window_start", *GROUP]
+        if exact:
+            per_station = keyed.groupBy(*keys, "station_id").agg(
+                F.count("alarm_id").alias("_alarms"),
+                F.sum("duration_min").alias("_dur_sum"),
+                F.count("duration_min").alias("_dur_n"),
+                F.max("rain_mm").alias("_rain"),
+            )
+            grouped = per_station.groupBy(*keys).agg(
+                F.count("station_id").alias("affected_stations"),
+                F.sum("_alarms").alias("alarm_count"),
+                (F.sum("_dur_sum") / F.sum("_dur_n")).alias("avg_duration_min"),
+                F.max("_rain").alias("max_rain_mm"),
+            )
+        else:
+            grouped = keyed.groupBy(*keys).agg(
+                F.approx_count_distinct("station_id", rsd).alias("affected_stations"),
+                F.count("alarm_id").alias("alarm_count"),
+                F.avg("duration_min").alias("avg_duration_min"),
+                F.max("rain_mm").alias("max_rain_mm"),
+            )
+        return grouped.select(
+            "window_start",
+            (F.col("window_start") + F.expr(f"INTERVAL {size}")).alias("window_end"),
+            *GROUP,
+            F.col("affected_stations").cast("long").alias("affected_stations"),
+            F.col("alarm_count").cast("long").alias("alarm_count"),
+            F.col("avg_duration_min").cast("double").alias("avg_duration_min"),
+            "max_rain_mm",
         )
+    windowed = tumbling_window(timed, size)
+    keys = [F.col("window")] + [F.col(c) for c in GROUP]
+    stations = F.size(F.collect_set("station_id")) if exact else F.approx_count_distinct("station_id", rsd)
+    grouped = windowed.groupBy(*keys).agg(
+        stations.cast("long").alias("affected_stations"),
+        F.count("alarm_id").alias("alarm_count"),
+        F.avg("duration_min").alias("avg_duration_min"),
+        F.max("rain_mm").alias("max_rain_mm"),
+    )
     if keep_window:
         return grouped.select(
             "window", *GROUP, "affected_stations", "alarm_count", "avg_duration_min", "max_rain_mm"

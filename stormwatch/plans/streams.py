@@ -96,8 +96,12 @@ class _Keep:
         self.path = path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            batch.write.mode("overwrite").parquet(self.path)
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                batch.write.mode("overwrite").parquet(self.path)
+        finally:
+            batch.unpersist()
 
 
 _LOG_SCHEMA = (

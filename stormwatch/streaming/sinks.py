@@ -60,11 +60,11 @@ class EventsWriter:
         self.now = now
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         spark = batch.sparkSession
         batch = batch.persist()
         try:
+            if batch.isEmpty():
+                return
             checked = check_contract(batch, EVENTS_CONTRACT)
             if self.rejects is not None:
                 bad = rejects_of(checked).withColumn("batch_id", F.lit(batch_id))
@@ -92,10 +92,10 @@ class SnapshotWriter:
         self.now = now
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         batch = batch.persist()
         try:
+            if batch.isEmpty():
+                return
             checked = check_contract(batch, HOURLY_CONTRACT)
             good = checked.filter(passes()).select(*IMPACT_COLUMNS).withColumn("updated_at", audit_time(self.now))
             replace_rows(good, self.hourly)
