@@ -8,7 +8,7 @@ from stormwatch.operators.impact import hourly_impact
 from stormwatch.plans.alarms import decoded_records
 
 
-def flagship_hourly_impact(spark: SparkSession, data_dir: str, exact: bool = True) -> DataFrame:
+def topic_hourly_impact(spark: SparkSession, data_dir: str, exact: bool = True) -> DataFrame:
     """How many stations lost power in each municipality in each hour, and for how long.
 
     The batch form of the streaming aggregate: the topic's records, copies

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stormwatch.operators import reports as rp
@@ -15,7 +17,11 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def municipality_report(spark, data_dir, municipality: str | None = None) -> DataFrame:
-    return rp.municipality_report(_events(spark, data_dir), municipality)
+    """Headline figures for one municipality; warns when the events table is empty."""
+    events = _events(spark, data_dir)
+    if events.isEmpty():
+        logging.getLogger(__name__).warning("the events table is empty: no municipality to report on")
+    return rp.municipality_report(events, municipality)
 
 
 def municipality_list(spark, data_dir) -> DataFrame:

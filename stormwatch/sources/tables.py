@@ -78,9 +78,29 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def table_exists(spark: SparkSession, target: Target) -> bool:
+    """Whether the target has been created (a Parquet folder, or a database table)."""
     if isinstance(target, ParquetTable):
         return _exists(spark, target.path)
-    return True
+    try:
+        read_table(spark, target).schema
+        return True
+    except Exception:
+        return False
+
+
+def for_database(df: DataFrame) -> DataFrame:
+    """Arrays become comma-joined text, since plain JDBC tables hold no arrays."""
+    cols = [F.concat_ws(",", F.col(f.name)).alias(f.name) if f.dataType.typeName() == "array" else F.col(f.name)
+            for f in df.schema.fields]
+    return df.select(*cols)
+
+
+def append_new(df: DataFrame, target: Target, keys: list[str]) -> None:
+    """Append only rows whose ``keys`` the target does not hold yet (replay-safe)."""
+    spark = df.sparkSession
+    if table_exists(spark, target):
+        df = df.join(read_table(spark, target).select(*keys).distinct(), keys, "left_anti")
+    append_rows(df, target)
 
 
 def append_rows(df: DataFrame, target: Target, partition_by: list[str] | None = None) -> None:

@@ -12,7 +12,16 @@ from stormwatch.functions.time import audit_time
 from stormwatch.operators.events import as_event_rows, first_arrival_per_id
 from stormwatch.operators.quality import check_contract, passes
 from stormwatch.schemas import EVENTS_CONTRACT, HOURLY_CONTRACT, IMPACT_COLUMNS
-from stormwatch.sources.tables import Target, append_rows, read_events_table, replace_rows, table_exists
+from stormwatch.sources.tables import (
+    ParquetTable,
+    Target,
+    append_new,
+    append_rows,
+    for_database,
+    read_events_table,
+    replace_rows,
+    table_exists,
+)
 
 # A batch's ids are broadcast to probe the stored ids only up to this many;
 # larger batches (a first run over a long backlog) use a shuffled anti-join.
@@ -66,9 +75,11 @@ class EventsWriter:
             if batch.isEmpty():
                 return
             checked = check_contract(batch, EVENTS_CONTRACT)
-            if self.rejects is not None:
+            if isinstance(self.rejects, ParquetTable):
                 bad = rejects_of(checked).withColumn("batch_id", F.lit(batch_id))
                 append_rows(bad, self.rejects, partition_by=["batch_id"])
+            elif self.rejects is not None:
+                append_new(for_database(rejects_of(checked)), self.rejects, ["topic_partition", "record_offset"])
             eligible = checked.filter(passes()).drop("violations", "msg_value", "station_key", "malformed")
             first = first_arrival_per_id(eligible)
             if table_exists(spark, self.events):
@@ -99,8 +110,10 @@ class SnapshotWriter:
             checked = check_contract(batch, HOURLY_CONTRACT)
             good = checked.filter(passes()).select(*IMPACT_COLUMNS).withColumn("updated_at", audit_time(self.now))
             replace_rows(good, self.hourly)
-            if self.rejects is not None:
+            if isinstance(self.rejects, ParquetTable):
                 replace_rows(checked.filter(~passes()), self.rejects)
+            elif self.rejects is not None:
+                replace_rows(for_database(checked.filter(~passes())), self.rejects)
         finally:
             batch.unpersist()
 
