@@ -81,6 +81,20 @@ def hourly_impact_approx(spark, data_dir) -> DataFrame:
 def daily_impact(spark, data_dir) -> DataFrame:
     return hourly_impact(_events(spark, data_dir), size="1 day", exact=True)
 
+def report_bundle(spark, data_dir, municipality: str | None = None) -> dict[str, DataFrame]:
+    """Everything a municipality page shows: headline figures, both hourly series,
+    the carrier table and the latest 200 alarms, all over the same filtered rows."""
+    events = _events(spark, data_dir)
+    rows = rp.filter_municipality(events, municipality)
+    return {
+        "headline": rp.municipality_report(events, municipality),
+        "affected_series": rp.hourly_series(rows, "affected_stations"),
+        "rain_series": rp.hourly_series(rows, "max_rain_mm"),
+        "carriers": rp.carrier_breakdown(rows, by=()).select("position", "carrier", "alarms", "stations", "mean_duration_min"),
+        "latest": rp.latest_events(rows, 200),
+    }
+
+
 
 # Reference SQL (DuckDB, tables as views).
 _FIRST_NAME = "(SELECT min(municipality) FROM alarm_events)"
