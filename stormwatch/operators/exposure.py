@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from stormwatch.functions.risk import DEFAULT_TIERS, uniform_draw
 from stormwatch.functions.text import fold_case
 from stormwatch.functions.time import epoch_seconds, estimated_end
-from stormwatch.operators.registry import one_row_per_station
 from stormwatch.operators.weather import score_readings
 from stormwatch.schemas import STATION_COLUMNS
 

@@ -108,8 +108,8 @@ HOURLY_CONTRACT = [
     ("state", True, 2),
 ]
 
-# Field names used by the original Portuguese deployment, so that topics and
-# tables written by it can be read and written: ours -> theirs.
+# Portuguese field names that existing producers and tables of this alarm
+# format use, so such topics and tables can be read and written: ours -> theirs.
 LEGACY_FIELD_NAMES = {
     "alarm_id": "id_alarme",
     "station_id": "numero_estacao",
