@@ -49,3 +49,50 @@ def stage_outage_records(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or new_work_dir(spark, "staged-outages")
     write_outages(sampled_outages(spark, data_dir, seed=seed, **region), out_dir)
     return read_outages(spark, out_dir)
+
+
+# Reference SQL (DuckDB, tables as views) for the default region and period.
+def _exposure_sql() -> str:
+    from stormwatch.plans.weather import _CLEAN_RAIN_CTE
+
+    return _CLEAN_RAIN_CTE + """
+, region AS (
+  SELECT gauge_code, min(value) FILTER (WHERE label = 'STATE:') AS state,
+         min(value) FILTER (WHERE label = 'STATION:') AS station_name
+  FROM (SELECT gauge_code, split_part(line, ';', 1) AS label, split_part(line, ';', 2) AS value
+        FROM weather_lines WHERE line_no BETWEEN 1 AND 8 AND contains(line, ';'))
+  GROUP BY gauge_code HAVING state IS NOT NULL AND station_name IS NOT NULL
+  ORDER BY gauge_code LIMIT 1
+), stations AS (
+  SELECT station_id, carrier, municipality, state, municipality_code, gauge_code FROM (
+    SELECT r.station_id, r.carrier, r.municipality, r.state, r.municipality_code, g.gauge_code,
+           row_number() OVER (PARTITION BY r.station_id ORDER BY r.station_id NULLS FIRST, r.carrier NULLS FIRST,
+                              r.municipality NULLS FIRST, r.state NULLS FIRST, r.municipality_code NULLS FIRST) AS rn
+    FROM station_registry r JOIN region g ON r.state = g.state AND upper(r.municipality) = g.station_name)
+  WHERE rn = 1
+), scored AS (
+  SELECT s.station_id, s.carrier, s.municipality, s.state, s.municipality_code, c.gauge_code, c.line_no,
+         c.observed_at, c.rain_mm,
+         CASE WHEN c.rain_mm >= 50 THEN 0.70 WHEN c.rain_mm >= 30 THEN 0.40 WHEN c.rain_mm >= 20 THEN 0.15 ELSE 0.005 END::DOUBLE AS outage_probability,
+         CASE WHEN c.rain_mm >= 50 THEN 180 WHEN c.rain_mm >= 30 THEN 90 WHEN c.rain_mm >= 20 THEN 45 ELSE 20 END::INTEGER AS base_duration_min
+  FROM stations s JOIN clean c ON c.gauge_code = s.gauge_code
+  WHERE c.observed_at BETWEEN TIMESTAMP '2026-02-21 00:00:00' AND TIMESTAMP '2026-02-25 00:00:00'
+)
+"""
+
+
+SCORE_EXPOSURE_SQL = _exposure_sql() + """
+SELECT station_id, carrier, municipality, state, municipality_code, gauge_code, line_no, observed_at, rain_mm,
+       outage_probability, base_duration_min, base_duration_min - 10 AS min_duration_min,
+       base_duration_min + 60 AS max_duration_min,
+       observed_at + to_minutes(base_duration_min) AS estimated_end
+FROM scored
+"""
+
+STAGE_OUTAGE_RECORDS_SQL = _exposure_sql() + """
+SELECT station_id, carrier, municipality, state, observed_at AS event_time, rain_mm,
+       base_duration_min AS duration_min, observed_at + to_minutes(base_duration_min) AS estimated_end
+FROM scored
+WHERE CAST(('0x' || substr(md5('42:' || station_id || ':' || CAST(epoch(observed_at) AS BIGINT)), 1, 8)) AS BIGINT)
+      / 4294967296.0 < outage_probability
+"""

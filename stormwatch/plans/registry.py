@@ -135,3 +135,23 @@ FROM (
   FROM station_registry)
 WHERE rn = 1
 """
+
+# The station dimension of the default region: the first gauge (in code order)
+# that names a state and a municipality.
+STATION_DIMENSION_SQL = """
+WITH region AS (
+  SELECT min(value) FILTER (WHERE label = 'STATE:') AS state,
+         min(value) FILTER (WHERE label = 'STATION:') AS station_name, gauge_code
+  FROM (SELECT gauge_code, split_part(line, ';', 1) AS label, split_part(line, ';', 2) AS value
+        FROM weather_lines WHERE line_no BETWEEN 1 AND 8 AND contains(line, ';'))
+  GROUP BY gauge_code
+  HAVING state IS NOT NULL AND station_name IS NOT NULL
+  ORDER BY gauge_code LIMIT 1
+)
+SELECT station_id, carrier, municipality, state, municipality_code FROM (
+  SELECT r.station_id, r.carrier, r.municipality, r.state, r.municipality_code,
+         row_number() OVER (PARTITION BY r.station_id ORDER BY r.station_id NULLS FIRST, r.carrier NULLS FIRST,
+                            r.municipality NULLS FIRST, r.state NULLS FIRST, r.municipality_code NULLS FIRST) AS rn
+  FROM station_registry r JOIN region g ON r.state = g.state AND upper(r.municipality) = g.station_name)
+WHERE rn = 1
+"""

@@ -80,3 +80,28 @@ SELECT gauge_code, line_no, observed_at, rain_mm,
 FROM (SELECT *, CASE WHEN rain_mm >= 50 THEN 180 WHEN rain_mm >= 30 THEN 90 WHEN rain_mm >= 20 THEN 45 ELSE 20 END::INTEGER AS b
       FROM clean WHERE observed_at IS NOT NULL)
 """
+
+_NUMBER = "[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)"
+
+
+def _metadata_number(label: str) -> str:
+    raw = f"trim(replace(min(value) FILTER (WHERE label = '{label}'), ',', '.'))"
+    return f"CASE WHEN regexp_full_match({raw}, '{_NUMBER}') THEN CAST({raw} AS DOUBLE) END"
+
+
+GAUGE_METADATA_SQL = f"""
+WITH head AS (
+  SELECT gauge_code, split_part(line, ';', 1) AS label, split_part(line, ';', 2) AS value
+  FROM weather_lines WHERE line_no BETWEEN 1 AND 8 AND contains(line, ';')
+)
+SELECT g.gauge_code,
+       min(value) FILTER (WHERE label = 'REGION:') AS region,
+       min(value) FILTER (WHERE label = 'STATE:') AS state,
+       min(value) FILTER (WHERE label = 'STATION:') AS station_name,
+       min(value) FILTER (WHERE label = 'WMO CODE:') AS wmo_code,
+       {_metadata_number('LATITUDE:')} AS latitude,
+       {_metadata_number('LONGITUDE:')} AS longitude,
+       {_metadata_number('ALTITUDE:')} AS altitude
+FROM (SELECT DISTINCT gauge_code FROM weather_lines) g LEFT JOIN head USING (gauge_code)
+GROUP BY g.gauge_code
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from stormwatch.plans import registry, reports, weather
+from stormwatch.plans import exposure, registry, reports, weather
 from tests.conftest import duckdb_rows, spark_rows
 
 REGISTRY = ["station_registry"]
@@ -19,6 +19,10 @@ CASES = [
     (registry.stations_per_carrier, registry.STATIONS_PER_CARRIER_SQL, REGISTRY),
     (registry.one_row_per_station, registry.ONE_ROW_PER_STATION_SQL, REGISTRY),
     (weather.clean_rain, weather.CLEAN_RAIN_SQL, WEATHER),
+    (weather.gauge_metadata, weather.GAUGE_METADATA_SQL, WEATHER),
+    (registry.station_dimension, registry.STATION_DIMENSION_SQL, REGISTRY + WEATHER),
+    (exposure.score_exposure, exposure.SCORE_EXPOSURE_SQL, REGISTRY + WEATHER),
+    (exposure.stage_outage_records, exposure.STAGE_OUTAGE_RECORDS_SQL, REGISTRY + WEATHER),
     (weather.rain_tier_hours, weather.RAIN_TIER_HOURS_SQL, WEATHER),
     (weather.score_rain_readings, weather.SCORE_RAIN_READINGS_SQL, WEATHER),
     (reports.municipality_list, reports.MUNICIPALITY_LIST_SQL, EVENTS),
