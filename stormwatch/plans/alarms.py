@@ -86,5 +86,7 @@ def refresh_hourly_table(spark: SparkSession, data_dir: str, target: str | None
 
 
 def hourly_groups_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly groups of the stored events that the hourly table cannot hold, with the rules broken."""
     events = load(spark, data_dir, "alarm_events")
-    return quality.hourly_contract_violations(hourly_impact(events, exact=True))
+    rejected = quality.hourly_contract_violations(hourly_impact(events, exact=True))
+    return rejected.select("window_start", "municipality", "state", "alarm_count", "violations")
