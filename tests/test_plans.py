@@ -69,3 +69,13 @@ def test_merge_is_idempotent(spark, sf001, work_dir):
     good_ids = decoded.join(rejected.select("topic_partition", "record_offset"), ["topic_partition", "record_offset"], "left_anti")
     assert new_ids.join(good_ids.select("alarm_id"), "alarm_id", "left_anti").count() == 0
     assert bad_ids.count() >= 0
+
+
+def test_expected_outages_add_up(spark, sf001):
+    from stormwatch.plans import analysis
+
+    out = analysis.expected_vs_observed(spark, sf001)
+    scored = exposure.score_exposure_all_regions(spark, sf001)
+    total = out.agg(F.sum("expected_outages")).first()[0]
+    assert abs(total - scored.agg(F.sum("outage_probability")).first()[0]) < 1e-6
+    assert out.count() == scored.select("gauge_code", "observed_at").distinct().count()

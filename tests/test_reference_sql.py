@@ -2,7 +2,7 @@
 
 import pytest
 
-from stormwatch.plans import exposure, registry, reports, weather
+from stormwatch.plans import analysis, exposure, registry, reports, weather
 from tests.conftest import duckdb_rows, spark_rows
 
 REGISTRY = ["station_registry"]
@@ -39,6 +39,8 @@ CASES = [
     (reports.top_alarming_stations, reports.TOP_ALARMING_STATIONS_SQL, EVENTS),
     (reports.hourly_impact_exact, reports.HOURLY_IMPACT_EXACT_SQL, EVENTS),
     (reports.daily_impact, reports.DAILY_IMPACT_SQL, EVENTS),
+    (analysis.station_outage_minutes, analysis.STATION_OUTAGE_MINUTES_SQL, EVENTS),
+    (analysis.rain_vs_alarms, analysis.RAIN_VS_ALARMS_SQL, WEATHER + EVENTS),
 ]
 
 
