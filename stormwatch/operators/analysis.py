@@ -66,3 +66,25 @@ def station_outage_minutes(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("alarms"),
         F.sum("duration_min").cast("long").alias("outage_minutes"),
     )
+
+
+def tier_hit_rate(scored: DataFrame, events: DataFrame) -> DataFrame:
+    """Per rain tier: exposed station-hours, how many raised an alarm, and the
+    observed rate beside the tier's modelled probability.
+
+    A station-hour counts as hit when the station has an alarm starting in that
+    UTC hour; the alarm side is reduced to distinct (station, hour) first.
+    """
+    from stormwatch.functions.risk import rain_tier
+
+    hits = events.filter(F.col("event_time").isNotNull()).select(
+        "station_id", truncate_to_window("event_time", "1 hour").alias("observed_at"), F.lit(True).alias("_hit")
+    ).distinct()
+    exposed = scored.select("station_id", "observed_at", "outage_probability", rain_tier("rain_mm").alias("tier"))
+    joined = exposed.join(hits, ["station_id", "observed_at"], "left")
+    return joined.groupBy("tier").agg(
+        F.count(F.lit(1)).alias("station_hours"),
+        F.count("_hit").alias("hit_station_hours"),
+        (F.count("_hit") / F.count(F.lit(1))).alias("observed_rate"),
+        F.max("outage_probability").alias("modelled_probability"),
+    )

@@ -53,3 +53,9 @@ LEFT JOIN hits h ON h.state = p.state AND h.place = p.place AND h.hour = r.hour
 
 
 RAIN_VS_ALARMS_SQL = _rain_vs_alarms_sql()
+
+
+def tier_hit_rate(spark: SparkSession, data_dir: str, start=wx.STORM_START, end=wx.STORM_END) -> DataFrame:
+    """Observed alarm rate of exposed station-hours per rain tier, beside the modelled probability."""
+    scored = score_exposure_all_regions(spark, data_dir, start, end)
+    return an.tier_hit_rate(scored, load(spark, data_dir, "alarm_events"))

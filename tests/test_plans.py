@@ -79,3 +79,12 @@ def test_expected_outages_add_up(spark, sf001):
     total = out.agg(F.sum("expected_outages")).first()[0]
     assert abs(total - scored.agg(F.sum("outage_probability")).first()[0]) < 1e-6
     assert out.count() == scored.select("gauge_code", "observed_at").distinct().count()
+
+
+def test_tier_hit_rate_counts_every_station_hour(spark, sf001):
+    from stormwatch.plans import analysis
+
+    rates = analysis.tier_hit_rate(spark, sf001)
+    scored = exposure.score_exposure_all_regions(spark, sf001)
+    assert rates.agg(F.sum("station_hours")).first()[0] == scored.count()
+    assert rates.filter((F.col("hit_station_hours") > F.col("station_hours")) | (F.col("observed_rate") > 1)).count() == 0
