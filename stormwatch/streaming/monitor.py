@@ -67,11 +67,30 @@ def with_checkpoint(writer: DataStreamWriter, path: str) -> DataStreamWriter:
     return writer.option("checkpointLocation", path)
 
 
+_NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
 def emit(df: DataFrame, mode: str, fn, checkpoint: str, every: str | None, name: str | None = None) -> StreamingQuery:
+    """Start ``fn`` as the query's micro-batch writer.
+
+    In complete mode a batch without new records would only re-emit the same
+    aggregate (and rewrite the snapshot), so such batches are switched off for
+    that query; state clean-up then happens with the next batch that has data.
+    Update and append modes keep them, since they emit closed windows there.
+    """
     writer = df.writeStream.outputMode(mode).foreachBatch(fn)
     if name:
         writer = writer.queryName(name)
-    return with_trigger(with_checkpoint(writer, checkpoint), every).start()
+    writer = with_trigger(with_checkpoint(writer, checkpoint), every)
+    if mode != "complete":
+        return writer.start()
+    spark = df.sparkSession
+    previous = spark.conf.get(_NO_DATA_BATCHES, "true")
+    spark.conf.set(_NO_DATA_BATCHES, "false")
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(_NO_DATA_BATCHES, previous)
 
 
 def run_monitor(
