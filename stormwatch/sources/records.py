@@ -86,8 +86,13 @@ def publish_ordered(messages: DataFrame) -> DataFrame:
     return messages.repartition("msg_key").sortWithinPartitions("msg_key", "event_time")
 
 
-def publish_alarms(messages: DataFrame, target: KafkaTopic | str) -> None:
-    """Send keyed messages to a Kafka topic, or append them as record files to a folder."""
+def publish_alarms(messages: DataFrame, target: KafkaTopic | str, topic: str = "station-power-alarms") -> None:
+    """Send keyed messages to a Kafka topic, or append them as record files to a folder.
+
+    In a folder, each task plays one topic partition: its messages get offsets
+    from 0 in publishing order, so the folder reads back (``read_records``) as
+    a topic whose records of one key are in event-time order.
+    """
     ordered = publish_ordered(messages)
     if isinstance(target, KafkaTopic):
         (
@@ -99,8 +104,13 @@ def publish_alarms(messages: DataFrame, target: KafkaTopic | str) -> None:
             .save()
         )
         return
+    part = F.spark_partition_id()
     ordered.select(
+        (F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)).alias("record_offset"),
+        part.alias("topic_partition"),
         F.col("msg_key").cast("binary").alias("msg_key"),
         F.col("msg_value").cast("binary").alias("msg_value"),
+        F.lit(topic).alias("topic"),
         F.current_timestamp().alias("msg_timestamp"),
+        F.lit(0).alias("timestamp_type"),
     ).write.mode("append").parquet(target)
