@@ -101,3 +101,15 @@ def test_sample_is_the_same_at_any_partitioning(spark):
 def test_exposure_columns(spark, sf001):
     cols = exposure_jobs.score_exposure(spark, sf001).columns
     assert cols[:5] == STATION_COLUMNS and cols[-1] == "estimated_end"
+
+
+def test_profile_side_outputs(spark, sf001):
+    from stormwatch.plans import registry as registry_jobs
+
+    side = registry_jobs.registry_profile_side_outputs(spark, sf001)
+    assert [n for n, _ in side["schema"]] == REGISTRY_COLUMNS
+    assert all(t == "string" for _, t in side["schema"])
+    assert side["sample"].count() == 5
+    assert side["top_carriers"].count() <= 15 and side["top_states"].count() <= 30
+    positions = [r.position for r in side["top_states"].collect()]
+    assert positions == list(range(1, len(positions) + 1))

@@ -135,3 +135,16 @@ def test_monitor_runs_both_queries(spark, late_topic, work_dir):
     hourly = spark.read.parquet(targets.hourly.path)
     assert hourly.agg(F.sum("alarm_count")).first()[0] == 5
     assert "updated_at" in hourly.columns
+
+
+def test_console_monitor_prints_alarms_and_sorted_aggregate(spark, late_topic, work_dir, capfd):
+    raw = read_records(spark, late_topic, stream=True)
+    keep = ParquetTable(f"{work_dir}/kept")
+    queries = mon.run_console_monitor(raw, f"{work_dir}/ck", keep, every=None)
+    mon.run_until_done(queries)
+    out = capfd.readouterr().out
+    # the detail query prints from the JVM console sink; its progress shows every record
+    assert sum(p["numInputRows"] for p in queries[0].recentProgress) == 5
+    assert "-- batch 0" in out and "affected_stations" in out
+    kept = spark.read.parquet(keep.path).orderBy("window", "municipality", "state").collect()
+    assert [(r.window.start.hour, r.alarm_count) for r in kept] == [(0, 2), (10, 3)]
