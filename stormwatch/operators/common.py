@@ -31,3 +31,16 @@ def flatten_struct(df: DataFrame, column: str, prefix: str = "") -> DataFrame:
     fields = df.schema[column].dataType.fieldNames()
     others = [c for c in df.columns if c != column]
     return df.select(*others, *[F.col(f"{column}.{f}").alias(f"{prefix}{f}") for f in fields])
+
+
+def pick_columns(df: DataFrame, picks: dict[str, str | int]) -> DataFrame:
+    """Select columns by name or by position, under new names.
+
+    ``picks`` maps the new name to a column name or a 0-based index; names
+    with spaces or dots are quoted, so export headers such as 'Hora UTC' work.
+    """
+    cols = []
+    for alias, which in picks.items():
+        name = df.columns[which] if isinstance(which, int) else which
+        cols.append(F.col(f"`{name}`").alias(alias))
+    return df.select(*cols)

@@ -118,6 +118,20 @@ def run_monitor(
     return [detail, aggregate]
 
 
+def await_any(queries: list[StreamingQuery]) -> None:
+    """Block until one of the queries stops (the long-running service), then stop the rest."""
+    if not queries:
+        return
+    spark = queries[0].sparkSession
+    try:
+        spark.streams.awaitAnyTermination()
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+        spark.streams.resetTerminated()
+
+
 def run_until_done(queries: list[StreamingQuery]) -> None:
     """Wait for every query to stop (all drain with an available-now trigger)."""
     for q in queries:

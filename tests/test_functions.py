@@ -82,3 +82,14 @@ def test_alarm_id_is_stable_and_distinct(spark):
     assert ids[0] == ids[1]
     assert len(set(ids)) == 4
     assert all(len(i) == 36 for i in ids)
+
+
+def test_pick_columns_by_name_and_position(spark):
+    from stormwatch.operators.common import flatten_struct, pick_columns, row_count
+
+    df = spark.createDataFrame([("2026/02/21", "0300 UTC", "1,5", "x")], "Data string, `Hora UTC` string, r string, z string")
+    got = pick_columns(df, {"date_text": "Data", "hour_text": "Hora UTC", "rain_text": 2}).first()
+    assert tuple(got) == ("2026/02/21", "0300 UTC", "1,5")
+    nested = spark.createDataFrame([(1, (2, 3))], "a int, s struct<x:int,y:int>")
+    assert flatten_struct(nested, "s", "s_").columns == ["a", "s_x", "s_y"]
+    assert row_count(df).first()[0] == 1
