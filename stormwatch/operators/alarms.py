@@ -153,3 +153,8 @@ def encode_alarms(
         F.to_json(value, {"ignoreNullFields": "false"}).alias("msg_value"),
         F.col("event_time"),
     )
+
+
+def outages_to_alarms(outages: DataFrame, published_at: dt.datetime | None = None) -> DataFrame:
+    """Staged outage records as keyed alarm messages with stable ids, ready to publish."""
+    return encode_alarms(outages, published_at=published_at)

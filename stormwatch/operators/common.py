@@ -44,3 +44,10 @@ def pick_columns(df: DataFrame, picks: dict[str, str | int]) -> DataFrame:
         name = df.columns[which] if isinstance(which, int) else which
         cols.append(F.col(f"`{name}`").alias(alias))
     return df.select(*cols)
+
+
+def project_records(df: DataFrame, columns, renames: dict[str, str] | None = None) -> DataFrame:
+    """Narrow to a layout: ``columns`` in order, after renaming ``renames`` (old -> new)."""
+    renames = renames or {}
+    source = {renames.get(c, c): c for c in df.columns}
+    return df.select(*[F.col(f"`{source[c]}`").alias(c) for c in columns])

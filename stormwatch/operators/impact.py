@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormwatch.schemas import IMPACT_COLUMNS
@@ -20,6 +20,40 @@ def tumbling_window(df: DataFrame, size: str = "1 hour", time_col: str = "event_
     return df.withColumn("window", F.window(time_col, size))
 
 
+def affected_stations(c: str = "station_id", exact: bool = False, streaming: bool = False, rsd: float = 0.05) -> Column:
+    """Distinct stations of a group: an HLL sketch, or exact (a set in streams)."""
+    if not exact:
+        return F.approx_count_distinct(c, rsd).cast("long")
+    return F.size(F.collect_set(c)).cast("long") if streaming else F.count_distinct(c)
+
+
+def alarm_count(c: str = "alarm_id") -> Column:
+    """Non-NULL alarm ids; repeated ids count again."""
+    return F.count(c)
+
+
+def avg_duration(c: str = "duration_min") -> Column:
+    """Mean outage minutes, NULLs skipped, unrounded."""
+    return F.avg(c)
+
+
+def max_rain(c: str = "rain_mm") -> Column:
+    """Highest rain among the group's alarms."""
+    return F.max(c)
+
+
+def sorted_hourly(hourly: DataFrame) -> DataFrame:
+    """The aggregate in window, municipality, state order (NULLs first)."""
+    order = ["window"] if "window" in hourly.columns else ["window_start"]
+    return hourly.orderBy(*order, "municipality", "state")
+
+
+def peak_from_hourly(hourly: DataFrame, municipality: str | None = None) -> DataFrame:
+    """Largest ``affected_stations`` in the hourly table (0 when empty), optionally for one name."""
+    rows = hourly if municipality is None else hourly.filter(F.col("municipality") == F.lit(municipality))
+    return rows.agg(F.coalesce(F.max("affected_stations"), F.lit(0)).cast("long").alias("peak_affected"))
+
+
 def hourly_impact(
     alarms: DataFrame,
     size: str = "1 hour",
@@ -64,10 +98,10 @@ def hourly_impact(
             )
         else:
             grouped = keyed.groupBy(*keys).agg(
-                F.approx_count_distinct("station_id", rsd).alias("affected_stations"),
-                F.count("alarm_id").alias("alarm_count"),
-                F.avg("duration_min").alias("avg_duration_min"),
-                F.max("rain_mm").alias("max_rain_mm"),
+                affected_stations(exact=False, rsd=rsd).alias("affected_stations"),
+                alarm_count().alias("alarm_count"),
+                avg_duration().alias("avg_duration_min"),
+                max_rain().alias("max_rain_mm"),
             )
         return grouped.select(
             "window_start",
@@ -80,12 +114,11 @@ def hourly_impact(
         )
     windowed = tumbling_window(timed, size)
     keys = [F.col("window")] + [F.col(c) for c in GROUP]
-    stations = F.size(F.collect_set("station_id")) if exact else F.approx_count_distinct("station_id", rsd)
     grouped = windowed.groupBy(*keys).agg(
-        stations.cast("long").alias("affected_stations"),
-        F.count("alarm_id").alias("alarm_count"),
-        F.avg("duration_min").alias("avg_duration_min"),
-        F.max("rain_mm").alias("max_rain_mm"),
+        affected_stations(exact=exact, streaming=True, rsd=rsd).alias("affected_stations"),
+        alarm_count().alias("alarm_count"),
+        avg_duration().alias("avg_duration_min"),
+        max_rain().alias("max_rain_mm"),
     )
     if keep_window:
         return grouped.select(

@@ -52,7 +52,12 @@ def clean_fields(fields: DataFrame, keep=("gauge_code", "line_no")) -> DataFrame
         hourly_timestamp("date_text", "hour_text").alias("observed_at"),
         fill_missing(parse_decimal_comma("rain_text"), 0.0).alias("rain_mm"),
     )
-    return readings.filter(F.col("observed_at").isNotNull())
+    return drop_untimed(readings, "observed_at")
+
+
+def drop_untimed(df: DataFrame, time_col: str) -> DataFrame:
+    """Drop rows whose time did not parse."""
+    return df.filter(F.col(time_col).isNotNull())
 
 
 def clean_rain(lines: DataFrame, positions=(0, 1, 2), keep=("gauge_code", "line_no")) -> DataFrame:

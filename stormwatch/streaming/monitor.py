@@ -93,6 +93,42 @@ def emit(df: DataFrame, mode: str, fn, checkpoint: str, every: str | None, name:
         spark.conf.set(_NO_DATA_BATCHES, previous)
 
 
+def per_batch(df: DataFrame, fn, mode: str = "append") -> DataStreamWriter:
+    """Hand each micro-batch and its id to a batch writer."""
+    return df.writeStream.outputMode(mode).foreachBatch(fn)
+
+
+def emit_hourly(hourly: DataFrame, mode: str = "complete") -> DataStreamWriter:
+    """The hourly aggregate's writer in an output mode (complete keeps late alarms)."""
+    if mode not in ("complete", "update", "append"):
+        raise ValueError(f"unknown output mode {mode!r}")
+    return hourly.writeStream.outputMode(mode)
+
+
+def append_events(decoded: DataFrame, events: Target, checkpoint: str, rejects: Target | None = None,
+                  every: str | None = "10 seconds", now: dt.datetime | None = None) -> StreamingQuery:
+    """Append each batch's valid, new alarms to the events table (replay-safe)."""
+    return emit(decoded, "append", EventsWriter(events, rejects, now), checkpoint, every)
+
+
+def replace_snapshot(hourly: DataFrame, target: Target, checkpoint: str, rejects: Target | None = None,
+                     every: str | None = "10 seconds", now: dt.datetime | None = None) -> StreamingQuery:
+    """Replace the hourly table with the complete aggregate after each non-empty batch."""
+    return emit(hourly, "complete", SnapshotWriter(target, rejects, now), checkpoint, every)
+
+
+def console_events(decoded: DataFrame, checkpoint: str, rows: int = 10, every: str | None = "10 seconds") -> StreamingQuery:
+    """Print up to ``rows`` new alarms per batch, untruncated."""
+    writer = decoded.writeStream.format("console").option("numRows", rows).option("truncate", False).outputMode("append")
+    return with_trigger(with_checkpoint(writer, checkpoint), every).start()
+
+
+def console_hourly(hourly: DataFrame, checkpoint: str, keep: Target | None = None, rows: int = 20,
+                   every: str | None = "10 seconds") -> StreamingQuery:
+    """Print the first ``rows`` of the sorted complete aggregate each batch (and keep it)."""
+    return emit(hourly, "complete", ShowAndKeep(keep, ["window", "municipality", "state"], rows), checkpoint, every)
+
+
 def run_monitor(
     raw: DataFrame,
     targets: MonitorTargets,
@@ -106,15 +142,10 @@ def run_monitor(
     query replaces the hourly table with the complete aggregate after every
     non-empty batch.  Each query has its own checkpoint folder.
     """
-    detail = emit(
-        decoded_stream(raw), "append", EventsWriter(targets.events, targets.rejected_records, now),
-        f"{targets.checkpoints}/events", every,
-    )
-    aggregate = emit(
-        impact_stream(raw, "complete", exact=exact), "complete",
-        SnapshotWriter(targets.hourly, targets.rejected_groups, now),
-        f"{targets.checkpoints}/hourly", every,
-    )
+    detail = append_events(decoded_stream(raw), targets.events, f"{targets.checkpoints}/events",
+                           targets.rejected_records, every, now)
+    aggregate = replace_snapshot(impact_stream(raw, "complete", exact=exact), targets.hourly,
+                                 f"{targets.checkpoints}/hourly", targets.rejected_groups, every, now)
     return [detail, aggregate]
 
 
@@ -155,16 +186,8 @@ def run_console_monitor(raw: DataFrame, checkpoints: str, keep: Target | None =
     The aggregate is printed 20 rows at a time, ordered by window, municipality
     and state; with ``keep`` the complete aggregate is also saved each batch.
     """
-    detail_writer = (
-        decoded_stream(raw, published_as_text=True)
-        .drop("msg_value", "msg_timestamp")
-        .writeStream.format("console")
-        .option("numRows", 10)
-        .option("truncate", False)
-        .outputMode("append")
-    )
-    detail = with_trigger(with_checkpoint(detail_writer, f"{checkpoints}/console-events"), every).start()
-    agg = impact_stream(raw, "complete", keep_window=True)
-    shower = ShowAndKeep(keep, ["window", "municipality", "state"], rows=20)
-    aggregate = emit(agg, "complete", shower, f"{checkpoints}/console-hourly", every)
+    alarms = decoded_stream(raw, published_as_text=True).drop("msg_value", "msg_timestamp")
+    detail = console_events(alarms, f"{checkpoints}/console-events", 10, every)
+    aggregate = console_hourly(impact_stream(raw, "complete", keep_window=True), f"{checkpoints}/console-hourly",
+                               keep, 20, every)
     return [detail, aggregate]

@@ -91,3 +91,21 @@ def test_series_keep_states_apart(events):
 def test_peak_affected_zero_when_empty(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert rp.peak_affected(empty).first()[0] == 0
+
+
+def test_hourly_table_helpers(events):
+    from stormwatch.operators.impact import peak_from_hourly, sorted_hourly
+
+    hourly = hourly_impact(events, exact=True)
+    assert peak_from_hourly(hourly).first()[0] == 2
+    assert peak_from_hourly(hourly, "Beta").first()[0] == 1
+    assert peak_from_hourly(hourly.limit(0)).first()[0] == 0
+    order = [(r.window_start.hour, r.municipality, r.state) for r in sorted_hourly(hourly).collect()]
+    assert order == sorted(order)
+
+
+def test_project_records(events):
+    from stormwatch.operators.common import project_records
+
+    out = project_records(events, ["id", "station_id"], {"alarm_id": "id"})
+    assert out.columns == ["id", "station_id"] and out.count() == 7
