@@ -72,19 +72,19 @@ def municipality_kpis(events: DataFrame) -> DataFrame:
 def municipality_report(events: DataFrame, name: str | None = None) -> DataFrame:
     """Headline figures for one municipality (one row, also when it has no alarms).
 
-    The per-hour station count rides along as a window over (state, hour), so
-    the report is one global aggregate and needs no join of partial results.
+    The figures are those of ``municipality_kpis`` over the chosen name's
+    rows - aggregates that reduce map-side, so a storm hour holding a large
+    share of the alarms is never gathered into one task - and a final
+    one-row aggregate keeps the row when there is nothing to report.
     """
-    rows = filter_municipality(events, name)
-    hour = Window.partitionBy("state", "window_start")
-    hourly = _with_hour(rows).withColumn("_hour_stations", F.size(F.collect_set("station_id").over(hour)))
-    label = F.lit(name) if name is not None else F.min("municipality")
-    return hourly.agg(
+    kpis = municipality_kpis(filter_municipality(events, name))
+    label = F.lit(name) if name is not None else F.max("municipality")
+    return kpis.agg(
         label.alias("municipality"),
-        F.count(F.lit(1)).alias("total_alarms"),
-        F.count_distinct("station_id").alias("distinct_stations"),
-        round_half_even(F.avg("duration_min"), 0).alias("mean_duration_min"),
-        F.coalesce(F.max("_hour_stations"), F.lit(0)).cast("long").alias("peak_affected"),
+        F.coalesce(F.max("total_alarms"), F.lit(0)).cast("long").alias("total_alarms"),
+        F.coalesce(F.max("distinct_stations"), F.lit(0)).cast("long").alias("distinct_stations"),
+        F.max("mean_duration_min").alias("mean_duration_min"),
+        F.coalesce(F.max("peak_affected"), F.lit(0)).cast("long").alias("peak_affected"),
     )
 
 
