@@ -1,5 +1,6 @@
 """Streaming jobs over the sample topic equal their batch counterparts."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from stormwatch.operators import quality
@@ -19,8 +20,10 @@ def test_stream_events_hold_each_valid_id_once(spark, sf001, work_dir):
     assert table.filter(F.col("inserted_at").isNull()).count() == 0
 
 
-def test_stream_hourly_equals_batch(spark, sf001, work_dir):
-    streamed = streams.stream_hourly_impact_exact(spark, sf001, work_dir=work_dir)
-    batch = topic_hourly_impact(spark, sf001)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stream_hourly_equals_batch(spark, data_root, scale, work_dir):
+    data_dir = f"{data_root}/{scale}"
+    streamed = streams.stream_hourly_impact_exact(spark, data_dir, work_dir=work_dir)
+    batch = topic_hourly_impact(spark, data_dir)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
