@@ -54,3 +54,22 @@ def test_snapshot_replace_in_a_database(spark):
     writer(agg.limit(0), 1)
     rows = read_table(spark, hourly).collect()
     assert len(rows) == 1 and rows[0].alarm_count == 6 and rows[0].affected_stations == 3
+
+
+def test_partitioned_database_read(spark):
+    url = _db()
+    events = JdbcTable(url, "EVENTS", DERBY)
+    EventsWriter(events, None, dt.datetime(2026, 3, 1))(_batch(spark), 0)
+    parted = JdbcTable(url, "EVENTS", DERBY, partition_column="duration_min", lower_bound="0",
+                       upper_bound="100", num_partitions=3)
+    df = read_table(spark, parted)
+    assert df.rdd.getNumPartitions() == 3 and df.count() == 4
+
+
+def test_kafka_options():
+    from stormwatch.sources.records import KafkaTopic, kafka_source_options
+
+    opts = kafka_source_options(KafkaTopic("broker:9092", "alarms", {"kafka.security.protocol": "SSL"}),
+                                max_offsets_per_trigger=1000)
+    assert opts["subscribe"] == "alarms" and opts["startingOffsets"] == "earliest"
+    assert opts["maxOffsetsPerTrigger"] == "1000" and opts["kafka.security.protocol"] == "SSL"
