@@ -27,3 +27,19 @@ def test_stream_hourly_equals_batch(spark, data_root, scale, work_dir):
     batch = topic_hourly_impact(spark, data_dir)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_monitor_hourly_table_matches_batch(spark, sf001, work_dir):
+    hourly = streams.monitor_alarms(spark, sf001, work_dir=work_dir)
+    batch = quality.check_contract(topic_hourly_impact(spark, sf001), quality.HOURLY_CONTRACT) \
+        .filter(quality.passes()).drop("violations")
+    assert hourly.count() == batch.count()
+    joined = hourly.alias("h").join(batch.alias("b"), KEY)
+    assert joined.count() == batch.count()
+    assert joined.filter(F.col("h.alarm_count") != F.col("b.alarm_count")).count() == 0
+    assert joined.filter(~F.col("h.max_rain_mm").eqNullSafe(F.col("b.max_rain_mm"))).count() == 0
+    far = joined.filter(F.abs(F.col("h.affected_stations") - F.col("b.affected_stations"))
+                        > F.greatest(F.lit(1.0), F.col("b.affected_stations") * 0.15))
+    assert far.count() == 0
+    events = spark.read.parquet(f"{work_dir}/events")
+    assert events.count() == events.select("alarm_id").distinct().count()
