@@ -19,7 +19,6 @@ from stormwatch.session import new_work_dir
 from stormwatch.sources.records import read_records
 from stormwatch.sources.tables import ParquetTable, read_events_table, table_exists
 from stormwatch.streaming import monitor as mon
-from stormwatch.streaming.sinks import EventsWriter
 
 
 def _topic(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -31,9 +30,11 @@ def stream_alarm_events(spark: SparkSession, data_dir: str, work_dir: str | None
                         now: dt.datetime | None = None) -> DataFrame:
     """Stream valid alarms into a new events table (one row per id) and return it."""
     work = work_dir or new_work_dir(spark, "stream-events")
-    writer = EventsWriter(ParquetTable(f"{work}/events"), ParquetTable(f"{work}/rejected_records"), now)
-    q = mon.emit(mon.decoded_stream(_topic(spark, data_dir)), "append", writer, f"{work}/checkpoints/events", None)
-    mon.run_until_done([q])
+    events = mon.append_events(mon.decoded_stream(_topic(spark, data_dir)), ParquetTable(f"{work}/events"),
+                               f"{work}/checkpoints/events", None, now)
+    rejects = mon.quarantine_records(mon.decoded_stream(_topic(spark, data_dir)),
+                                     ParquetTable(f"{work}/rejected_records"), f"{work}/checkpoints/rejects", None)
+    mon.run_until_done([events, rejects])
     return read_events_table(spark, ParquetTable(f"{work}/events"))
 
 

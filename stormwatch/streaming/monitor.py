@@ -6,12 +6,14 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stormwatch.operators.alarms import decode_alarms, dedupe_record_stream
 from stormwatch.operators.impact import hourly_impact, with_lateness
+from stormwatch.operators.quality import eligible_alarms
 from stormwatch.sources.tables import Target
-from stormwatch.streaming.sinks import ChangeLogWriter, EventsWriter, ShowAndKeep, SnapshotWriter
+from stormwatch.streaming.sinks import ChangeLogWriter, NewEventsWriter, RejectsWriter, ShowAndKeep, SnapshotWriter
 
 DETAIL_KEEP = ("topic_partition", "record_offset", "msg_timestamp", "msg_value")
 
@@ -105,10 +107,43 @@ def emit_hourly(hourly: DataFrame, mode: str = "complete") -> DataStreamWriter:
     return hourly.writeStream.outputMode(mode)
 
 
-def append_events(decoded: DataFrame, events: Target, checkpoint: str, rejects: Target | None = None,
+ARRIVAL = ("msg_timestamp", "topic_partition", "record_offset")
+
+
+def first_arrivals(decoded: DataFrame) -> DataFrame:
+    """Per alarm id, its earliest valid record and the first and last batch it was seen in.
+
+    A keyed streaming aggregate: the minimum of a struct that leads with
+    (broker time, partition, offset) is the earliest arrival, and the batch
+    time (constant within a micro-batch) tells which ids a batch sees for the
+    first time.  The ids already written live in the query's state store,
+    partitioned by id and checkpointed, so a batch costs work in proportion to
+    its own records - the events table is never scanned.  State holds one row
+    per id; use the RocksDB state store provider for large tables.
+    """
+    ok = eligible_alarms(decoded).drop("msg_value", "station_key", "malformed")
+    payload = [c for c in ok.columns if c not in ("alarm_id", *ARRIVAL)]
+    return (
+        ok.withColumn("_batch_time", F.current_timestamp())
+        .groupBy("alarm_id")
+        .agg(
+            F.min(F.struct(*ARRIVAL, *payload)).alias("_first"),
+            F.min("_batch_time").alias("_first_batch"),
+            F.max("_batch_time").alias("_last_batch"),
+        )
+    )
+
+
+def append_events(decoded: DataFrame, events: Target, checkpoint: str,
                   every: str | None = "10 seconds", now: dt.datetime | None = None) -> StreamingQuery:
-    """Append each batch's valid, new alarms to the events table (replay-safe)."""
-    return emit(decoded, "append", EventsWriter(events, rejects, now), checkpoint, every)
+    """Append each batch's valid alarms whose id is new to the events table (replay-safe)."""
+    return emit(first_arrivals(decoded), "update", NewEventsWriter(events, now), checkpoint, every)
+
+
+def quarantine_records(decoded: DataFrame, rejects: Target, checkpoint: str,
+                       every: str | None = "10 seconds") -> StreamingQuery:
+    """Write every record that breaks the events contract, with its rules, per batch."""
+    return emit(decoded, "append", RejectsWriter(rejects), checkpoint, every)
 
 
 def replace_snapshot(hourly: DataFrame, target: Target, checkpoint: str, rejects: Target | None = None,
@@ -136,17 +171,21 @@ def run_monitor(
     exact: bool = False,
     now: dt.datetime | None = None,
 ) -> list[StreamingQuery]:
-    """Start the detail and the aggregate queries side by side.
+    """Start the detail, quarantine and aggregate queries side by side.
 
-    The detail query appends valid alarms to the events table; the aggregate
-    query replaces the hourly table with the complete aggregate after every
-    non-empty batch.  Each query has its own checkpoint folder.
+    The detail query appends valid alarms with new ids to the events table;
+    the quarantine query writes records breaking the events contract; the
+    aggregate query replaces the hourly table with the complete aggregate
+    after every non-empty batch.  Each query has its own checkpoint folder.
     """
-    detail = append_events(decoded_stream(raw), targets.events, f"{targets.checkpoints}/events",
-                           targets.rejected_records, every, now)
+    detail = append_events(decoded_stream(raw), targets.events, f"{targets.checkpoints}/events", every, now)
+    queries = [detail]
+    if targets.rejected_records is not None:
+        queries.append(quarantine_records(decoded_stream(raw), targets.rejected_records,
+                                          f"{targets.checkpoints}/rejects", every))
     aggregate = replace_snapshot(impact_stream(raw, "complete", exact=exact), targets.hourly,
                                  f"{targets.checkpoints}/hourly", targets.rejected_groups, every, now)
-    return [detail, aggregate]
+    return queries + [aggregate]
 
 
 def await_any(queries: list[StreamingQuery]) -> None:

@@ -146,3 +146,44 @@ class ShowAndKeep:
         batch.orderBy(*self.order).show(self.rows, truncate=False)
         if self.target is not None and not batch.isEmpty():
             replace_rows(batch, self.target)
+
+
+class NewEventsWriter:
+    """Append the alarm ids a micro-batch sees for the first time (see ``first_arrivals``).
+
+    Parquet targets get one partition per batch id, replaced if the batch runs
+    again, so a replayed batch writes no row twice; database targets take
+    appends of ids they do not hold yet.  An empty batch writes nothing.
+    """
+
+    def __init__(self, events: Target, now: dt.datetime | None = None):
+        self.events = events
+        self.now = now
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            fresh = batch.filter(F.col("_first_batch") == F.col("_last_batch")).select("alarm_id", "_first.*")
+            if fresh.isEmpty():
+                return
+            rows = as_event_rows(fresh, audit_time(self.now))
+            if isinstance(self.events, ParquetTable):
+                append_rows(rows.withColumn("batch_id", F.lit(batch_id)), self.events, partition_by=["batch_id"])
+            else:
+                append_new(rows, self.events, ["alarm_id"])
+        finally:
+            batch.unpersist()
+
+
+class RejectsWriter:
+    """Write records that break the events contract, with the rules they break."""
+
+    def __init__(self, rejects: Target):
+        self.rejects = rejects
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        bad = rejects_of(check_contract(batch, EVENTS_CONTRACT))
+        if isinstance(self.rejects, ParquetTable):
+            append_rows(bad.withColumn("batch_id", F.lit(batch_id)), self.rejects, partition_by=["batch_id"])
+        else:
+            append_new(for_database(bad), self.rejects, ["topic_partition", "record_offset"])

@@ -148,3 +148,50 @@ def test_console_monitor_prints_alarms_and_sorted_aggregate(spark, late_topic, w
     assert "-- batch 0" in out and "affected_stations" in out
     kept = spark.read.parquet(keep.path).orderBy("window", "municipality", "state").collect()
     assert [(r.window.start.hour, r.alarm_count) for r in kept] == [(0, 2), (10, 3)]
+
+
+def test_first_arrival_state_across_batches_and_restart(spark, work_dir):
+    folder = f"{work_dir}/topic"
+    # id-0 arrives in the first file and again (a retry) in the third
+    files = [[(0, 10, "s1"), (1, 20, "s2")], [(2, 30, "s3")], [(3, 40, "s4"), (0, 10, "s1")]]
+    for i, rows in enumerate(files):
+        recs = [(off + 10 * i, 0, st.encode(), _message(off, minutes, st).encode(), "alarms",
+                 BASE + dt.timedelta(hours=12, seconds=10 * i + off), 0) for off, minutes, st in rows]
+        tmp = f"{folder}_tmp_{i}"
+        spark.createDataFrame(recs, RECORD_SCHEMA).coalesce(1).write.parquet(tmp)
+        part = [f for f in os.listdir(tmp) if f.endswith(".parquet")][0]
+        os.makedirs(folder, exist_ok=True)
+        os.rename(os.path.join(tmp, part), os.path.join(folder, f"f{i}.parquet"))
+        os.utime(os.path.join(folder, f"f{i}.parquet"), (1_700_000_000 + 100 * i,) * 2)
+        if i == 0:
+            continue  # restart after the second and the third file
+        raw = read_records(spark, folder, stream=True, max_files_per_trigger=1)
+        events = ParquetTable(f"{work_dir}/events")
+        q = mon.append_events(mon.decoded_stream(raw), events, f"{work_dir}/ck", None, dt.datetime(2026, 3, 1))
+        mon.run_until_done([q])
+    table = read_events_table(spark, events).collect()
+    assert sorted(r.alarm_id for r in table) == ["id-0", "id-1", "id-2", "id-3"]
+    first = [r for r in table if r.alarm_id == "id-0"][0]
+    assert first.station_id == "s1" and first.event_time == BASE + dt.timedelta(minutes=10)
+
+
+def test_new_events_writer_replay(spark, work_dir):
+    from stormwatch.streaming.sinks import NewEventsWriter
+
+    t0, t1 = dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 2)
+    rows = spark.createDataFrame([
+        ("a", ("s1", "M", "GV"), t0, t0), ("b", ("s2", "M", "GV"), t0, t1),
+    ], "alarm_id string, _first struct<station_id:string,municipality:string,state:string>, "
+       "_first_batch timestamp, _last_batch timestamp")
+    rows = rows.withColumn("_first", F.struct(
+        F.col("_first.station_id").alias("station_id"), F.lit(None).cast("string").alias("carrier"),
+        F.col("_first.municipality").alias("municipality"), F.col("_first.state").alias("state"),
+        F.lit("POWER_LOSS").alias("alarm_type"), F.lit(t0).cast("timestamp").alias("event_time"),
+        F.lit(None).cast("timestamp").alias("estimated_end"), F.lit(1.0).alias("rain_mm"),
+        F.lit(10).alias("duration_min"), F.lit(None).cast("timestamp").alias("published_at")))
+    events = ParquetTable(f"{work_dir}/events")
+    writer = NewEventsWriter(events, t1)
+    writer(rows, 7)
+    writer(rows, 7)
+    table = read_events_table(spark, events).collect()
+    assert [r.alarm_id for r in table] == ["a"]   # 'b' was seen in an earlier batch
