@@ -32,12 +32,15 @@ def new_event_rows(candidates: DataFrame, stored_ids: DataFrame) -> DataFrame:
     return candidates.join(stored_ids.select("alarm_id"), "alarm_id", "left_anti")
 
 
+def new_events(stored: DataFrame, eligible: DataFrame, inserted_at: Column) -> DataFrame:
+    """Rows to append: the earliest arrival of each eligible id the table does not hold."""
+    return as_event_rows(new_event_rows(first_arrival_per_id(eligible), stored), inserted_at)
+
+
 def merge_events(stored: DataFrame, eligible: DataFrame, inserted_at: Column) -> DataFrame:
     """The events table after adding eligible decoded alarms that are new.
 
     Stored rows are kept unchanged; among incoming copies of a new id the
     earliest arrival wins.  Running it again with the same input adds nothing.
     """
-    first = first_arrival_per_id(eligible)
-    fresh = new_event_rows(first, stored)
-    return stored.select(*EVENTS_COLUMNS).unionByName(as_event_rows(fresh, inserted_at))
+    return stored.select(*EVENTS_COLUMNS).unionByName(new_events(stored, eligible, inserted_at))

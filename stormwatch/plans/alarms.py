@@ -11,7 +11,7 @@ from stormwatch.functions.codec import payload_text
 from stormwatch.functions.time import audit_time
 from stormwatch.operators import quality
 from stormwatch.operators.alarms import decode_alarms, dedupe_records
-from stormwatch.operators.events import merge_events
+from stormwatch.operators.events import new_events
 from stormwatch.operators.impact import hourly_impact
 from stormwatch.schemas import DECODED_COLUMNS, EVENTS_COLUMNS, HOURLY_COLUMNS, IMPACT_COLUMNS
 from stormwatch.session import new_work_dir
@@ -54,19 +54,21 @@ def duplicate_alarm_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_alarm_events(spark: SparkSession, data_dir: str, target: str | None = None,
                         now: dt.datetime | None = None) -> DataFrame:
-    """Merge new valid alarms into a copy of the events table and return the merged table.
+    """Merge new valid alarms into the events table; return the table after the merge.
 
-    The merged table is written to ``target`` (a fresh folder by default) and
-    read back, so the merge runs once and its lineage is cut.  Running the
-    merge again on its own output with the same records adds no rows.
+    Only the rows whose id the table does not hold are written (to ``target``,
+    a fresh folder by default, the table's new part); stored rows are never
+    rewritten.  The merged table is the stored rows plus that part, read back,
+    so the merge runs once and its lineage is cut.  Running the merge again
+    against the merged table with the same records adds no rows.
     """
     stored = load(spark, data_dir, "alarm_events").select(*EVENTS_COLUMNS)
     decoded = decoded_records(spark, data_dir, keep=_WITH_ARRIVAL)
     eligible = quality.eligible_alarms(decoded).drop("msg_value", "station_key", "malformed")
-    merged = merge_events(stored, eligible, audit_time(now))
-    target = target or new_work_dir(spark, "events-merged")
-    merged.write.mode("overwrite").parquet(target)
-    return read_events_table(spark, ParquetTable(target))
+    fresh = new_events(stored, eligible, audit_time(now))
+    target = target or new_work_dir(spark, "events-new-part")
+    fresh.write.mode("overwrite").parquet(target)
+    return stored.unionByName(read_events_table(spark, ParquetTable(target)))
 
 
 def refresh_hourly_table(spark: SparkSession, data_dir: str, target: str | None = None,

@@ -69,6 +69,13 @@ def test_merge_is_idempotent(spark, sf001, work_dir):
     good_ids = decoded.join(rejected.select("topic_partition", "record_offset"), ["topic_partition", "record_offset"], "left_anti")
     assert new_ids.join(good_ids.select("alarm_id"), "alarm_id", "left_anti").count() == 0
     assert bad_ids.count() >= 0
+    # a second run against the merged table adds nothing
+    from stormwatch.operators import quality as q
+    from stormwatch.operators.events import new_events
+
+    again = alarms.decoded_records(spark, sf001, keep=("topic_partition", "record_offset", "msg_timestamp", "msg_value"))
+    eligible = q.eligible_alarms(again).drop("msg_value", "station_key", "malformed")
+    assert new_events(first, eligible, F.current_timestamp()).count() == 0
 
 
 def test_expected_outages_add_up(spark, sf001):
