@@ -72,19 +72,23 @@ def with_checkpoint(writer: DataStreamWriter, path: str) -> DataStreamWriter:
 _NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
-def emit(df: DataFrame, mode: str, fn, checkpoint: str, every: str | None, name: str | None = None) -> StreamingQuery:
+def emit(df: DataFrame, mode: str, fn, checkpoint: str, every: str | None, name: str | None = None,
+         no_data_batches: bool | None = None) -> StreamingQuery:
     """Start ``fn`` as the query's micro-batch writer.
 
     In complete mode a batch without new records would only re-emit the same
-    aggregate (and rewrite the snapshot), so such batches are switched off for
-    that query; state clean-up then happens with the next batch that has data.
-    Update and append modes keep them, since they emit closed windows there.
+    aggregate (and rewrite the snapshot), so by default such batches are
+    switched off for that query; state clean-up then happens with the next
+    batch that has data.  Other modes keep them unless told otherwise, since
+    windowed aggregates emit closed windows there.
     """
     writer = df.writeStream.outputMode(mode).foreachBatch(fn)
     if name:
         writer = writer.queryName(name)
     writer = with_trigger(with_checkpoint(writer, checkpoint), every)
-    if mode != "complete":
+    if no_data_batches is None:
+        no_data_batches = mode != "complete"
+    if no_data_batches:
         return writer.start()
     spark = df.sparkSession
     previous = spark.conf.get(_NO_DATA_BATCHES, "true")
@@ -137,7 +141,9 @@ def first_arrivals(decoded: DataFrame) -> DataFrame:
 def append_events(decoded: DataFrame, events: Target, checkpoint: str,
                   every: str | None = "10 seconds", now: dt.datetime | None = None) -> StreamingQuery:
     """Append each batch's valid alarms whose id is new to the events table (replay-safe)."""
-    return emit(first_arrivals(decoded), "update", NewEventsWriter(events, now), checkpoint, every)
+    # the keyed aggregate has no watermark, so a batch without records has nothing to emit
+    return emit(first_arrivals(decoded), "update", NewEventsWriter(events, now), checkpoint, every,
+                no_data_batches=False)
 
 
 def quarantine_records(decoded: DataFrame, rejects: Target, checkpoint: str,
