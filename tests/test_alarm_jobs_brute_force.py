@@ -24,9 +24,9 @@ def _rules(row, limits):
     return out
 
 
-@pytest.fixture(scope="module")
-def records(spark, data_root):
-    data_dir = f"{data_root}/sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def records(spark, data_root, request):
+    data_dir = f"{data_root}/{request.param}"
     out = {}
     for r in load(spark, data_dir, "alarm_messages").collect():
         fields, bad = _decode(r.msg_value)
