@@ -96,3 +96,38 @@ FROM scored
 WHERE CAST(('0x' || substr(md5('42:' || station_id || ':' || CAST(epoch(observed_at) AS BIGINT)), 1, 8)) AS BIGINT)
       / 4294967296.0 < outage_probability
 """
+
+
+def _all_regions_sql() -> str:
+    from stormwatch.plans.weather import GAUGE_METADATA_SQL, _CLEAN_RAIN_CTE
+
+    return _CLEAN_RAIN_CTE + f"""
+, meta AS ({GAUGE_METADATA_SQL}),
+places AS (SELECT gauge_code, state AS g_state, station_name AS g_name FROM meta
+           WHERE state IS NOT NULL AND station_name IS NOT NULL),
+stations AS (
+  SELECT gauge_code, station_id, carrier, municipality, state, municipality_code FROM (
+    SELECT p.gauge_code, r.station_id, r.carrier, r.municipality, r.state, r.municipality_code,
+           row_number() OVER (PARTITION BY p.gauge_code, r.station_id ORDER BY r.station_id NULLS FIRST,
+                              r.carrier NULLS FIRST, r.municipality NULLS FIRST, r.state NULLS FIRST,
+                              r.municipality_code NULLS FIRST) AS rn
+    FROM station_registry r JOIN places p ON r.state = p.g_state AND upper(r.municipality) = p.g_name)
+  WHERE rn = 1
+), scored AS (
+  SELECT s.station_id, s.carrier, s.municipality, s.state, s.municipality_code, c.gauge_code, c.line_no,
+         c.observed_at, c.rain_mm,
+         CASE WHEN c.rain_mm >= 50 THEN 0.70 WHEN c.rain_mm >= 30 THEN 0.40 WHEN c.rain_mm >= 20 THEN 0.15 ELSE 0.005 END::DOUBLE AS outage_probability,
+         CASE WHEN c.rain_mm >= 50 THEN 180 WHEN c.rain_mm >= 30 THEN 90 WHEN c.rain_mm >= 20 THEN 45 ELSE 20 END::INTEGER AS base_duration_min,
+         CASE WHEN c.rain_mm >= 50 THEN 4 WHEN c.rain_mm >= 30 THEN 3 WHEN c.rain_mm >= 20 THEN 2 ELSE 1 END AS tier
+  FROM stations s JOIN clean c ON c.gauge_code = s.gauge_code
+  WHERE c.observed_at BETWEEN TIMESTAMP '2026-02-21 00:00:00' AND TIMESTAMP '2026-02-25 00:00:00'
+)
+"""
+
+
+SCORE_EXPOSURE_ALL_REGIONS_SQL = _all_regions_sql() + """
+SELECT station_id, carrier, municipality, state, municipality_code, gauge_code, line_no, observed_at, rain_mm,
+       outage_probability, base_duration_min, base_duration_min - 10 AS min_duration_min,
+       base_duration_min + 60 AS max_duration_min, observed_at + to_minutes(base_duration_min) AS estimated_end
+FROM scored
+"""

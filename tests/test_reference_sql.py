@@ -41,6 +41,9 @@ CASES = [
     (reports.daily_impact, reports.DAILY_IMPACT_SQL, EVENTS),
     (analysis.station_outage_minutes, analysis.STATION_OUTAGE_MINUTES_SQL, EVENTS),
     (analysis.rain_vs_alarms, analysis.RAIN_VS_ALARMS_SQL, WEATHER + EVENTS),
+    (exposure.score_exposure_all_regions, exposure.SCORE_EXPOSURE_ALL_REGIONS_SQL, REGISTRY + WEATHER),
+    (analysis.expected_vs_observed, analysis.EXPECTED_VS_OBSERVED_SQL, REGISTRY + WEATHER + EVENTS),
+    (analysis.tier_hit_rate, analysis.TIER_HIT_RATE_SQL, REGISTRY + WEATHER + EVENTS),
 ]
 
 
