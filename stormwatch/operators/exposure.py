@@ -28,13 +28,14 @@ def assign_gauges(registry: DataFrame, gauges: DataFrame) -> DataFrame:
 
     A row belongs to a gauge when its state equals the gauge's state and its
     upper-cased municipality equals the gauge's station name.  ``gauges`` holds
-    one row per gauge (gauge_code, state, station_name); it is tiny, and its
-    row count is checked before it is broadcast.
+    one row per gauge (gauge_code, state, station_name).  It is an equi-join,
+    so the strategy is left to the planner: adaptive execution measures the
+    aggregated gauge rows at runtime and broadcasts them when they are small,
+    falling back to a sort-merge join otherwise.
     """
     keyed = gauges.filter(F.col("state").isNotNull() & F.col("station_name").isNotNull()).select(
         F.col("gauge_code"), F.col("state").alias("_g_state"), F.col("station_name").alias("_g_name")
     )
-    keyed = _maybe_broadcast(keyed, BROADCAST_READINGS_LIMIT)
     rows = registry.select(*STATION_COLUMNS, fold_case("municipality").alias("_name"))
     joined = rows.join(
         keyed, (rows["state"] == keyed["_g_state"]) & (rows["_name"] == keyed["_g_name"]), "inner"
