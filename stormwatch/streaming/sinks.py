@@ -151,8 +151,9 @@ class ShowAndKeep:
 class NewEventsWriter:
     """Append the alarm ids a micro-batch sees for the first time (see ``first_arrivals``).
 
-    Parquet targets get one partition per batch id, replaced if the batch runs
-    again, so a replayed batch writes no row twice; database targets take
+    Parquet targets are partitioned by event date and batch id; a batch's
+    partitions are replaced if it runs again, so a replayed batch writes no
+    row twice; database targets take
     appends of ids they do not hold yet.  An empty batch writes nothing.
     """
 
@@ -168,7 +169,9 @@ class NewEventsWriter:
                 return
             rows = as_event_rows(fresh, audit_time(self.now))
             if isinstance(self.events, ParquetTable):
-                append_rows(rows.withColumn("batch_id", F.lit(batch_id)), self.events, partition_by=["batch_id"])
+                # by event date, so time-ranged reads prune; by batch, so a replay replaces its own rows
+                laid_out = rows.withColumns({"event_date": F.to_date("event_time"), "batch_id": F.lit(batch_id)})
+                append_rows(laid_out, self.events, partition_by=["event_date", "batch_id"])
             else:
                 append_new(rows, self.events, ["alarm_id"])
         finally:
