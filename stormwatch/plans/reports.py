@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stormwatch.operators import reports as rp
 from stormwatch.operators.impact import hourly_impact
@@ -85,6 +86,10 @@ def report_bundle(spark, data_dir, municipality: str | None = None) -> dict[str,
     """Everything a municipality page shows: headline figures, both hourly series,
     the carrier table and the latest 200 alarms, all over the same filtered rows."""
     events = _events(spark, data_dir)
+    if municipality is None:
+        # resolve the default name once (one small aggregate), so every part
+        # filters on a literal that reaches the Parquet scan
+        municipality = events.agg(F.min("municipality")).first()[0]
     rows = rp.filter_municipality(events, municipality)
     return {
         "headline": rp.municipality_report(events, municipality),

@@ -95,3 +95,14 @@ def test_tier_hit_rate_counts_every_station_hour(spark, sf001):
     scored = exposure.score_exposure_all_regions(spark, sf001)
     assert rates.agg(F.sum("station_hours")).first()[0] == scored.count()
     assert rates.filter((F.col("hit_station_hours") > F.col("station_hours")) | (F.col("observed_rate") > 1)).count() == 0
+
+
+def test_report_bundle_equals_the_single_jobs(spark, sf001):
+    from tests.conftest import spark_rows
+
+    bundle = reports.report_bundle(spark, sf001)
+    assert spark_rows(bundle["headline"]) == spark_rows(reports.municipality_report(spark, sf001))
+    assert spark_rows(bundle["affected_series"]) == spark_rows(reports.affected_series(spark, sf001))
+    assert spark_rows(bundle["rain_series"]) == spark_rows(reports.rain_series(spark, sf001))
+    assert spark_rows(bundle["carriers"]) == spark_rows(reports.carrier_breakdown(spark, sf001))
+    assert spark_rows(bundle["latest"]) == spark_rows(reports.latest_events(spark, sf001))
