@@ -75,8 +75,9 @@ def refresh_hourly_table(spark: SparkSession, data_dir: str, target: str | None
                          now: dt.datetime | None = None) -> DataFrame:
     """Rebuild the hourly table from the stored events, replacing its contents.
 
-    Groups the hourly contract rejects are left out of the table; they can be
-    listed with ``hourly_groups_rejected``.
+    Groups the hourly contract rejects are left out of the table and written
+    beside it (``<target>_rejected_groups``); ``hourly_groups_rejected`` lists
+    them too.
     """
     events = load(spark, data_dir, "alarm_events")
     impact = hourly_impact(events, exact=True)
@@ -84,6 +85,8 @@ def refresh_hourly_table(spark: SparkSession, data_dir: str, target: str | None
     good = checked.filter(quality.passes()).select(*IMPACT_COLUMNS).withColumn("updated_at", audit_time(now))
     target = target or new_work_dir(spark, "hourly-table")
     replace_rows(good, ParquetTable(target))
+    # the groups the table cannot hold are reported beside it, with their rules
+    replace_rows(checked.filter(~quality.passes()), ParquetTable(f"{target}_rejected_groups"))
     return spark.read.parquet(target).select(*HOURLY_COLUMNS)
 
 

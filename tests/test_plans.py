@@ -106,3 +106,12 @@ def test_report_bundle_equals_the_single_jobs(spark, sf001):
     assert spark_rows(bundle["rain_series"]) == spark_rows(reports.rain_series(spark, sf001))
     assert spark_rows(bundle["carriers"]) == spark_rows(reports.carrier_breakdown(spark, sf001))
     assert spark_rows(bundle["latest"]) == spark_rows(reports.latest_events(spark, sf001))
+
+
+def test_refresh_reports_rejected_groups(spark, sf001, work_dir):
+    table = alarms.refresh_hourly_table(spark, sf001, target=f"{work_dir}/hourly")
+    rejected = spark.read.parquet(f"{work_dir}/hourly_rejected_groups")
+    impact = reports.hourly_impact_exact(spark, sf001)
+    assert table.count() + rejected.count() == impact.count()
+    assert rejected.filter(F.size("violations") == 0).count() == 0
+    assert table.filter(F.col("municipality").isNull() | F.col("state").isNull()).count() == 0
