@@ -58,7 +58,8 @@ def append_alarm_events(spark: SparkSession, data_dir: str, target: str | None =
 
     Only the rows whose id the table does not hold are written (to ``target``,
     a fresh folder by default, the table's new part); stored rows are never
-    rewritten.  The merged table is the stored rows plus that part, read back,
+    rewritten.  Records breaking the events contract go to
+    ``<target>_rejected_records`` with their rules.  The merged table is the stored rows plus that part, read back,
     so the merge runs once and its lineage is cut.  Running the merge again
     against the merged table with the same records adds no rows.
     """
@@ -68,6 +69,10 @@ def append_alarm_events(spark: SparkSession, data_dir: str, target: str | None =
     fresh = new_events(stored, eligible, audit_time(now))
     target = target or new_work_dir(spark, "events-new-part")
     fresh.write.mode("overwrite").parquet(target)
+    # records that break the events contract are quarantined beside the new part
+    quality.rejected_alarms(decoded).select(
+        "topic_partition", "record_offset", payload_text("msg_value").alias("raw_value"), "malformed", "violations"
+    ).write.mode("overwrite").parquet(f"{target}_rejected_records")
     return stored.unionByName(read_events_table(spark, ParquetTable(target)))
 
 

@@ -56,6 +56,8 @@ def test_alarm_count_sums_to_rows(spark, sf001):
 
 def test_merge_is_idempotent(spark, sf001, work_dir):
     first = alarms.append_alarm_events(spark, sf001, target=f"{work_dir}/a")
+    quarantined = spark.read.parquet(f"{work_dir}/a_rejected_records")
+    assert quarantined.count() == alarms.rejected_alarms(spark, sf001).count()
     ids = first.select("alarm_id")
     assert ids.count() == ids.distinct().count()
     stored = load(spark, sf001, "alarm_events")
