@@ -65,14 +65,19 @@ def append_alarm_events(spark: SparkSession, data_dir: str, target: str | None =
     """
     stored = load(spark, data_dir, "alarm_events").select(*EVENTS_COLUMNS)
     decoded = decoded_records(spark, data_dir, keep=_WITH_ARRIVAL)
-    eligible = quality.eligible_alarms(decoded).drop("msg_value", "station_key", "malformed")
-    fresh = new_events(stored, eligible, audit_time(now))
-    target = target or new_work_dir(spark, "events-new-part")
-    fresh.write.mode("overwrite").parquet(target)
-    # records that break the events contract are quarantined beside the new part
-    quality.rejected_alarms(decoded).select(
-        "topic_partition", "record_offset", payload_text("msg_value").alias("raw_value"), "malformed", "violations"
-    ).write.mode("overwrite").parquet(f"{target}_rejected_records")
+    # decode and check once; both outputs below read the checked records
+    checked = quality.check_contract(decoded).persist()
+    try:
+        eligible = checked.filter(quality.passes()).drop("violations", "msg_value", "station_key", "malformed")
+        target = target or new_work_dir(spark, "events-new-part")
+        new_events(stored, eligible, audit_time(now)).write.mode("overwrite").parquet(target)
+        # records that break the events contract are quarantined beside the new part
+        checked.filter(~quality.passes()).select(
+            "topic_partition", "record_offset", payload_text("msg_value").alias("raw_value"), "malformed",
+            "violations",
+        ).write.mode("overwrite").parquet(f"{target}_rejected_records")
+    finally:
+        checked.unpersist()
     return stored.unionByName(read_events_table(spark, ParquetTable(target)))
 
 
