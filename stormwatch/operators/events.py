@@ -27,8 +27,22 @@ def as_event_rows(alarms: DataFrame, inserted_at: Column) -> DataFrame:
     return alarms.withColumn("inserted_at", inserted_at).select(*EVENTS_COLUMNS)
 
 
-def new_event_rows(candidates: DataFrame, stored_ids: DataFrame) -> DataFrame:
-    """Candidates whose id the table does not hold yet (stored rows always win)."""
+# Candidate ids are broadcast to probe the stored ids only up to this many;
+# beyond it a shuffled anti-join runs.
+BROADCAST_CANDIDATE_IDS_LIMIT = 5_000_000
+
+
+def new_event_rows(candidates: DataFrame, stored_ids: DataFrame, limit: int = BROADCAST_CANDIDATE_IDS_LIMIT) -> DataFrame:
+    """Candidates whose id the table does not hold yet (stored rows always win).
+
+    When the candidate ids are few (counted), they are broadcast and the
+    stored ids are only scanned - never shuffled - to find the ones already
+    held; otherwise a shuffled anti-join runs.
+    """
+    ids = candidates.select("alarm_id")
+    if ids.count() <= limit:
+        held = stored_ids.select("alarm_id").join(F.broadcast(ids), "alarm_id", "left_semi").distinct()
+        return candidates.join(F.broadcast(held), "alarm_id", "left_anti")
     return candidates.join(stored_ids.select("alarm_id"), "alarm_id", "left_anti")
 
 

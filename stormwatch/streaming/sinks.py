@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stormwatch.functions.codec import payload_text
 from stormwatch.functions.time import audit_time
-from stormwatch.operators.events import as_event_rows, first_arrival_per_id
+from stormwatch.operators.events import as_event_rows, first_arrival_per_id, new_event_rows
 from stormwatch.operators.quality import check_contract, passes
 from stormwatch.schemas import EVENTS_CONTRACT, HOURLY_CONTRACT, IMPACT_COLUMNS
 from stormwatch.sources.tables import (
@@ -23,10 +23,6 @@ from stormwatch.sources.tables import (
     table_exists,
 )
 
-# A batch's ids are broadcast to probe the stored ids only up to this many;
-# larger batches (a first run over a long backlog) use a shuffled anti-join.
-BROADCAST_BATCH_IDS_LIMIT = 5_000_000
-
 REJECT_COLUMNS = ["topic_partition", "record_offset", "raw_value", "malformed", "violations"]
 
 
@@ -37,20 +33,6 @@ def rejects_of(checked: DataFrame) -> DataFrame:
     )
 
 
-def already_stored(candidates: DataFrame, stored_ids: DataFrame, limit: int = BROADCAST_BATCH_IDS_LIMIT) -> DataFrame:
-    """Candidates whose id is not stored yet.
-
-    When the candidate ids are few (checked by counting them), they are
-    broadcast and the stored ids are only scanned, never shuffled; otherwise
-    a shuffled anti-join runs.
-    """
-    ids = candidates.select("alarm_id")
-    if ids.count() <= limit:
-        hits = stored_ids.select("alarm_id").join(F.broadcast(ids), "alarm_id", "left_semi")
-        return candidates.join(F.broadcast(hits.distinct()), "alarm_id", "left_anti")
-    return candidates.join(stored_ids.select("alarm_id"), "alarm_id", "left_anti")
-
-
 class EventsWriter:
     """Append each micro-batch's valid, new alarms to the events table.
 
@@ -83,7 +65,7 @@ class EventsWriter:
             eligible = checked.filter(passes()).drop("violations", "msg_value", "station_key", "malformed")
             first = first_arrival_per_id(eligible)
             if table_exists(spark, self.events):
-                first = already_stored(first, read_events_table(spark, self.events))
+                first = new_event_rows(first, read_events_table(spark, self.events))
             append_rows(as_event_rows(first, audit_time(self.now)), self.events)
         finally:
             batch.unpersist()
