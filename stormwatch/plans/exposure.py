@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from stormwatch.operators import exposure as ex
 from stormwatch.operators import weather as wx
-from stormwatch.operators.registry import station_dimension
 from stormwatch.plans.registry import _registry
 from stormwatch.plans.weather import _lines, default_region
 from stormwatch.session import new_work_dir
@@ -25,7 +24,11 @@ def score_exposure(spark: SparkSession, data_dir: str, state: str | None = None,
     """Every station of one municipality paired with every reading of one gauge in a period."""
     if state is None or municipality is None or gauge is None:
         gauge, state, municipality = default_region(spark, data_dir)
-    stations = ex.single_gauge(station_dimension(_registry(spark, data_dir), state, municipality), gauge)
+    # The chosen region is one assignment row (gauge, state, name), so the
+    # stations meet the gauge's readings through the same equi-joins as in
+    # the all-regions job rather than through a product with constants.
+    assignment = spark.createDataFrame([(gauge, state, municipality)], "gauge_code string, state string, station_name string")
+    stations = ex.gauge_stations(_registry(spark, data_dir), assignment)
     readings = _readings(spark, data_dir, start, end).filter(F.col("gauge_code") == F.lit(gauge))
     return ex.score_exposure(stations, readings)
 

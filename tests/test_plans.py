@@ -32,9 +32,10 @@ def test_exposure_readings_are_broadcast(spark, sf001):
     # all regions: stations meet their own gauge's readings through a hash join on the gauge
     plan = _plan(exposure.score_exposure_all_regions(spark, sf001))
     assert "BroadcastHashJoin" in plan and "CartesianProduct" not in plan
-    # one region: the gauge key is a constant, so the readings are broadcast to the station tasks
+    # one region: the chosen region is an assignment row, so the same equi-joins apply
     single = _plan(exposure.score_exposure(spark, sf001))
-    assert "BroadcastExchange" in single and "CartesianProduct" not in single
+    assert "BroadcastHashJoin" in single
+    assert "CartesianProduct" not in single and "BroadcastNestedLoopJoin" not in single
 
 
 def test_sketched_counts_stay_within_tolerance(spark, sf001):
