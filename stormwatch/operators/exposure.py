@@ -104,8 +104,3 @@ def outage_records(sampled: DataFrame) -> DataFrame:
         F.col("base_duration_min").alias("duration_min"),
         estimated_end("observed_at", "base_duration_min").alias("estimated_end"),
     )
-
-
-def single_gauge(stations: DataFrame, gauge_code: str) -> DataFrame:
-    """Assign every station of a station dimension to one gauge."""
-    return stations.select(F.lit(gauge_code).alias("gauge_code"), *STATION_COLUMNS)
