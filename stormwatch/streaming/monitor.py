@@ -125,7 +125,8 @@ def first_arrivals(decoded: DataFrame) -> DataFrame:
     its own records - the events table is never scanned.  State holds one row
     per id; use the RocksDB state store provider for large tables.
     """
-    ok = eligible_alarms(decoded).drop("msg_value", "station_key", "malformed")
+    # estimated_end is derived again when writing, so the state stays smaller
+    ok = eligible_alarms(decoded).drop("msg_value", "station_key", "malformed", "estimated_end")
     payload = [c for c in ok.columns if c not in ("alarm_id", *ARRIVAL)]
     return (
         ok.withColumn("_batch_time", F.current_timestamp())

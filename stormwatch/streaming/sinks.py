@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormwatch.functions.codec import payload_text
-from stormwatch.functions.time import audit_time
+from stormwatch.functions.time import audit_time, estimated_end
 from stormwatch.operators.events import as_event_rows, first_arrival_per_id, new_event_rows
 from stormwatch.operators.quality import check_contract, passes
 from stormwatch.schemas import EVENTS_CONTRACT, HOURLY_CONTRACT, IMPACT_COLUMNS
@@ -147,6 +147,8 @@ class NewEventsWriter:
         batch = batch.persist()
         try:
             fresh = batch.filter(F.col("_first_batch") == F.col("_last_batch")).select("alarm_id", "_first.*")
+            if "estimated_end" not in fresh.columns:
+                fresh = fresh.withColumn("estimated_end", estimated_end("event_time", "duration_min"))
             if fresh.isEmpty():
                 return
             rows = as_event_rows(fresh, audit_time(self.now))
