@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import tempfile
+import zipfile
+from collections.abc import Callable, Iterable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +19,36 @@ SLICE_BYTES = 2 << 20
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
+# For loose matching: only letters, digits and non-ASCII bytes form words, in any case.
+NO_LETTER = np.array([not (chr(b).isalnum() or b > 127) for b in range(256)])
+# For runs of punctuation, which tell tables, shouting and broken text from prose.
+NO_PUNCTUATION = np.array([chr(b).isalnum() or b > 127 or b <= 32 for b in range(256)])
+
 _RANDOM = np.random.RandomState(20240229)
 _BYTE_CODES = _RANDOM.randint(1, 1 << 62, size=256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+ANY_CASE_CODES = _BYTE_CODES.copy()
+ANY_CASE_CODES[ord("A") : ord("Z") + 1] = _BYTE_CODES[ord("a") : ord("z") + 1]
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
+_shipped: set[str] = set()
+
+
+def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``rows.mapInArrow(function, schema)`` after sending this package to the executors once."""
+    context = rows.sparkSession.sparkContext
+    if context.applicationId not in _shipped:
+        package = Path(__file__).parents[1]
+        archive = Path(tempfile.mkdtemp(prefix="stormwatch-package-")) / f"{package.name}.zip"
+        with zipfile.ZipFile(archive, "w") as out:
+            for source in sorted(package.rglob("*.py")):
+                out.write(source, source.relative_to(package.parent))
+        context.addPyFile(str(archive))
+        _shipped.add(context.applicationId)
+    return rows.mapInArrow(function, schema)
+
+
 def text_key(column: str = "text") -> Column:
     """A 64-bit key that tells rows with one doc_id but different texts apart."""
     return F.xxhash64(F.col(column))
@@ -92,8 +119,10 @@ def span_hashes(codes: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.n
     return mixed((sums[ends] - sums[begins]) * down[begins] + (ends - begins).astype(np.uint64))
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words (runs without ASCII white space) of texts that lie end to end.
+def word_hashes(
+    data: np.ndarray, starts: np.ndarray, gaps: np.ndarray = _SPACE, codes: np.ndarray = _BYTE_CODES
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words (runs without a byte of ``gaps``: ASCII white space) of texts that lie end to end.
 
     ``starts`` has one offset per text and the end.  Returns a hash per word,
     its first byte, its end, and the number of words before each text.
@@ -101,14 +130,14 @@ def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     if not len(data):
         none = np.zeros(0, dtype=np.int64)
         return none.astype(np.uint64), none, none, np.zeros(len(starts), dtype=np.int64)
-    space = _SPACE[data]
+    space = gaps[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[starts] = True
     before = np.concatenate(([True], space[:-1])) | edge[:-1]
     after = np.concatenate((space[1:], [True])) | edge[1:]
     begins = np.flatnonzero(~space & before)
     ends = np.flatnonzero(~space & after) + 1
-    return span_hashes(_BYTE_CODES[data], begins, ends), begins, ends, np.searchsorted(begins, starts)
+    return span_hashes(codes[data], begins, ends), begins, ends, np.searchsorted(begins, starts)
 
 
 def with_bytes(docs: DataFrame, *columns: str) -> DataFrame:

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from stormwatch.llm.batches import slices
+from stormwatch.llm.batches import map_batches, slices
 from stormwatch.llm.tokens import text_encoder
 
 SEQUENCE_COST = 8.0    # a further sequence, in tokens of padding
@@ -152,4 +152,4 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, length: int
         if packer.held:
             yield packer.cut(last=True)
 
-    return docs.select("doc_id", "text").mapInArrow(pack, PIECES)
+    return map_batches(docs.select("doc_id", "text"), pack, PIECES)

@@ -9,11 +9,15 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stormwatch.llm import exact_dedup, packing, simhash, token_files
+from stormwatch.llm import exact_dedup, language, main_text, mixing, neighbours, packing, repeats, simhash, token_files, toxicity
 from stormwatch.llm.tokens import tokenizer_file
 from stormwatch.session import new_work_dir
 
+# Shares of the tokens that poor and good documents should have.
+QUALITY_WEIGHTS = [0.1, 0.9]
+
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
@@ -40,3 +44,42 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents by fingerprints at most two bits apart."""
     return simhash.near_duplicates(_table(spark, sf_dir, "documents")).drop("text_key")
+
+
+def domain_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rates at which all documents are used so that 90% of the tokens are of good quality.
+
+    The two domains are the quality labels: 0 for poor and 1 for good texts.
+    """
+    labels = _table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    return mixing.mixture(_table(spark, sf_dir, "documents"), labels, QUALITY_WEIGHTS).drop("text_key")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 4
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text", "lang", F.coalesce(fold == 2, F.lit(False)).alias("held_out"))
+    model = language.fit(docs.where(~F.col("held_out")))
+    return language.identify(docs.drop("lang"), model).drop("text")
+
+
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Expected severity of every document: 0 harmless, 1 toxic, 2 among the worse half of toxic texts."""
+    labels = _table(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
+    docs = _table(spark, sf_dir, "documents")
+    return toxicity.grade_severity(docs, toxicity.fit(docs, labels))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth row, searched among all rows."""
+    return neighbours.nearest(_table(spark, sf_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the 13-word passages that an earlier one holds."""
+    return repeats.remove_repeats(_table(spark, sf_dir, "documents")).drop("kept")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_main_text(_table(spark, sf_dir, "pages"))

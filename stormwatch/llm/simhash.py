@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormwatch.llm.batches import slices, text_key, with_bytes
+from stormwatch.llm.batches import map_batches, slices, text_key, with_bytes
 from stormwatch.llm.components import connected_components
 from stormwatch.session import new_work_dir
 
@@ -68,7 +68,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), prints], names=["doc_id", "text_key", "fingerprint"])
 
     keyed = with_bytes(docs.withColumn("text_key", text_key()), "doc_id", "text_key")
-    return keyed.mapInArrow(compute, "doc_id long, text_key long, fingerprint long")
+    return map_batches(keyed, compute, "doc_id long, text_key long, fingerprint long")
 
 
 def variants(prints: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from stormwatch.llm.batches import slices
+from stormwatch.llm.batches import map_batches, slices
 from stormwatch.llm.tokens import text_encoder
 
 SEQUENCES_PER_BATCH = 256
@@ -167,7 +167,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         yield pa.RecordBatch.from_pydict({"number": [number], "name": [f"tokens-{number:06d}.arrow"], "tokens": [out.total], "documents": [out.count]})
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    files = sorted(ordered.mapInArrow(write, "number long, name string, tokens long, documents long").collect())
+    files = sorted(map_batches(ordered, write, "number long, name string, tokens long, documents long").collect())
     starts = [0, *itertools.accumulate(f.tokens for f in files)]
     rows = [(f"{folder}/{f.name}", start, f.tokens, f.documents) for f, start in zip(files, starts)]
     return spark.createDataFrame(rows, "path string, start long, tokens long, documents long")
@@ -188,4 +188,4 @@ def read_token_documents(spark: SparkSession, files: DataFrame) -> DataFrame:
                     ], names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
     spread = files.repartition(max(1, spark.sparkContext.defaultParallelism))
-    return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return map_batches(spread, read, "doc_id long, start long, n_tokens long, ids_crc32 long")
