@@ -23,8 +23,11 @@ def hourly_timestamp(date_c: Column | str, hour_c: Column | str) -> Column:
 
 
 def parse_iso_timestamp(c: Column | str) -> Column:
-    """ISO-8601 text to an instant: zoned text is converted, zone-less text is UTC."""
-    return F.try_to_timestamp(_c(c))
+    """ISO-8601 text to an instant: zoned text is converted, zone-less text is UTC.
+
+    Text without a full date gives NULL; a bare time would mean today's.
+    """
+    return F.when(_c(c).rlike(r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"), F.try_to_timestamp(_c(c)))
 
 
 def estimated_end(start_c: Column | str, minutes_c: Column | str) -> Column:
@@ -42,9 +45,14 @@ def epoch_seconds(c: Column | str) -> Column:
     return F.unix_seconds(_c(c))
 
 
+def instant(moment: dt.datetime) -> Column:
+    """A fixed instant; one without a zone is UTC wherever the job is started."""
+    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc)).cast("timestamp")
+
+
 def audit_time(now: dt.datetime | None = None) -> Column:
     """The write time of a row; a fixed instant can be given for repeatable runs."""
-    return F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
+    return F.current_timestamp() if now is None else instant(now)
 
 
 def truncate_to_window(c: Column | str, size: str = "1 hour") -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,13 @@ def alarm_message_schema(field_names: Mapping[str, str] | None = None) -> T.Stru
     return T.StructType(fields + [T.StructField(_CORRUPT, T.StringType())])
 
 
+def _as_written(value: Column, name: str) -> Column:
+    """Text of a field; a JSON number with a fraction or exponent keeps its digits (1.50 stays 1.50)."""
+    number = F.regexp_extract("_text", rf'"{re.escape(name)}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    reshaped = value.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$") & value.rlike("[.eE]") & (number != "")
+    return F.when(reshaped, number).otherwise(value)
+
+
 def decode_alarms(
     records: DataFrame,
     field_names: Mapping[str, str] | None = None,
@@ -48,27 +56,34 @@ def decode_alarms(
     when zoned and read as UTC otherwise; junk gives NULL.
     """
     names = _wire_names(field_names)
-    parsed = F.from_json(
-        payload_text(value_col), alarm_message_schema(field_names), {"columnNameOfCorruptRecord": _CORRUPT}
-    )
+    text = payload_text(value_col)
+    strict = {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
+    # The parser stops behind the first value, so what follows it is only seen
+    # when the whole text has to be the one element of a list.
+    one_value = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})) == 1
+    parsed = F.when(one_value, F.from_json(text, alarm_message_schema(field_names), strict))
     staged = records.select(
         *[F.col(k) for k in keep],
         (F.col(key_col).cast("string") if key_col else F.lit(None).cast("string")).alias("station_key"),
         F.col(value_col).isNull().alias("_no_value"),
         parsed.alias("_m"),
+        text.alias("_text"),
     )
     m = F.col("_m")
-    rain = m[names["rain_mm"]]
+    # Quoted "NaN" and "Infinity" are text, but the parser takes them for numbers.
+    special = F.isnan(m[names["rain_mm"]]) | (F.abs(m[names["rain_mm"]]) == float("inf"))
+    rain_is_text = F.coalesce(special & F.col("_text").rlike(f'"{re.escape(names["rain_mm"])}"\\s*:\\s*"'), F.lit(False))
+    rain = F.when(~rain_is_text, m[names["rain_mm"]])
     published = m[names["published_at"]]
     decoded = staged.select(
         *[F.col(k) for k in keep],
         "station_key",
-        *[m[names[f]].alias(f) for f in ("alarm_id", "station_id", "carrier", "municipality", "state", "alarm_type")],
+        *[_as_written(m[names[f]], names[f]).alias(f) for f in ("alarm_id", "station_id", "carrier", "municipality", "state", "alarm_type")],
         parse_iso_timestamp(m[names["event_time"]]).alias("event_time"),
         F.when(~F.isnan(rain), rain).alias("rain_mm"),
         m[names["duration_min"]].alias("duration_min"),
         (published if published_as_text else parse_iso_timestamp(published)).alias("published_at"),
-        (F.col("_no_value") | m.isNull() | m[_CORRUPT].isNotNull()).alias("malformed"),
+        (F.col("_no_value") | m.isNull() | m[_CORRUPT].isNotNull() | rain_is_text).alias("malformed"),
     )
     out = [*keep, "station_key", "alarm_id", "station_id", "carrier", "municipality", "state",
            "alarm_type", "event_time", "rain_mm", "duration_min", "published_at", "estimated_end", "malformed"]
@@ -87,17 +102,14 @@ def dedupe_records(records: DataFrame, columns=("topic_partition", "record_offse
     return records.select(*columns).dropDuplicates(["topic_partition", "record_offset"])
 
 
-def dedupe_record_stream(records: DataFrame, delay: str = "6 hours") -> DataFrame:
-    """One row per record of a stream, with bounded state.
+def dedupe_record_stream(records: DataFrame) -> DataFrame:
+    """One row per record of a stream, however the records are split into micro-batches.
 
-    Copies carry the same broker timestamp, and records arrive in broker-time
-    order, so de-duplicating on (partition, offset, broker time) under a
-    watermark on broker time forgets each key once no copy can still come; a
-    copy that arrives even later is dropped as late, which is also correct.
+    There is no watermark: one would also discard first copies of records from a
+    partition that lags behind the newest one.  The state therefore holds one
+    small row per record; use the RocksDB state store provider for long topics.
     """
-    return records.withWatermark("msg_timestamp", delay).dropDuplicates(
-        ["topic_partition", "record_offset", "msg_timestamp"]
-    )
+    return records.dropDuplicates(["topic_partition", "record_offset"])
 
 
 def alarm_fields(df: DataFrame, alarm_type: str = POWER_LOSS) -> DataFrame:

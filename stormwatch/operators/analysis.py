@@ -34,7 +34,7 @@ def rain_vs_alarms(readings: DataFrame, gauges: DataFrame, events: DataFrame) ->
     join, so both sides are at most one row per (place, hour).
     """
     rain = readings.groupBy("gauge_code", F.col("observed_at").alias("hour")).agg(F.max("rain_mm").alias("max_rain_mm"))
-    rain = rain.join(F.broadcast(gauge_places(gauges)), "gauge_code")
+    rain = rain.join(gauge_places(gauges), "gauge_code")
     hits = alarms_by_place_hour(events)
     joined = rain.join(hits, ["state", "place", "hour"], "left")
     return joined.select(

@@ -11,12 +11,6 @@ from stormwatch.functions.time import epoch_seconds, estimated_end
 from stormwatch.operators.weather import score_readings
 from stormwatch.schemas import STATION_COLUMNS
 
-# Largest number of readings that is shipped whole to every task.  Readings of
-# one period are bounded by (gauges x hours in the period); beyond this bound
-# the pairing runs as a shuffle join, which adaptive execution splits when one
-# gauge's stations dominate.
-BROADCAST_READINGS_LIMIT = 2_000_000
-
 EXPOSURE_COLUMNS = STATION_COLUMNS + [
     "gauge_code", "line_no", "observed_at", "rain_mm", "outage_probability",
     "base_duration_min", "min_duration_min", "max_duration_min", "estimated_end",
@@ -51,20 +45,14 @@ def gauge_stations(registry: DataFrame, gauges: DataFrame) -> DataFrame:
     return smallest.select("gauge_code", *[F.col("_row")[c].alias(c) for c in STATION_COLUMNS])
 
 
-def _maybe_broadcast(df: DataFrame, limit: int) -> DataFrame:
-    """Broadcast ``df`` only when its counted size is within ``limit`` rows."""
-    return F.broadcast(df) if df.count() <= limit else df
-
-
-def exposure_grid(stations: DataFrame, readings: DataFrame, limit: int = BROADCAST_READINGS_LIMIT) -> DataFrame:
+def exposure_grid(stations: DataFrame, readings: DataFrame) -> DataFrame:
     """Pair every station with every reading of its gauge (join on ``gauge_code``).
 
     The output is the full station x hour grid by definition, so it is produced
-    by an equi-join on the gauge: each station task emits its own pairs against
-    the broadcast readings, with no shuffle of the stations.
+    by an equi-join on the gauge.  Adaptive execution broadcasts the readings
+    when they are small and splits a gauge whose stations dominate otherwise.
     """
     r = readings.select(F.col("gauge_code").alias("_r_gauge"), "line_no", "observed_at", "rain_mm")
-    r = _maybe_broadcast(r, limit)
     pairs = stations.join(r, stations["gauge_code"] == r["_r_gauge"], "inner")
     return pairs.drop("_r_gauge")
 

@@ -8,22 +8,20 @@ from pyspark.sql import functions as F
 from stormwatch.functions.time import round_half_even, truncate_to_window
 
 
-def default_municipality(events: DataFrame) -> DataFrame:
-    """One row holding the first non-NULL municipality in code-point order."""
-    return events.agg(F.min("municipality").alias("_chosen"))
+def default_municipality(events: DataFrame) -> str | None:
+    """The first non-NULL municipality in code-point order."""
+    return events.agg(F.min("municipality")).first()[0]
 
 
 def filter_municipality(events: DataFrame, name: str | None = None, state: str | None = None) -> DataFrame:
     """Rows of one municipality name (exact match), in every state unless one is given.
 
-    With no name, the first name in code-point order is used; it is joined in
-    as a one-row aggregate, so nothing passes through the driver.
+    With no name, the first name in code-point order is used.  It is looked up
+    first, so that the filter on it reaches the Parquet scan.
     """
-    if name is not None:
-        rows = events.filter(F.col("municipality") == F.lit(name))
-    else:
-        chosen = default_municipality(events)
-        rows = events.join(F.broadcast(chosen), F.col("municipality") == F.col("_chosen"), "inner").drop("_chosen")
+    if name is None:
+        name = default_municipality(events)
+    rows = events.filter(F.col("municipality") == F.lit(name).cast("string"))
     if state is not None:
         rows = rows.filter(F.col("state") == F.lit(state))
     return rows

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from stormwatch.functions.risk import DEFAULT_TIERS, outage_duration, outage_probability, rain_tier
 from stormwatch.functions.text import fill_missing, parse_decimal_comma
-from stormwatch.functions.time import hourly_timestamp
+from stormwatch.functions.time import hourly_timestamp, instant
 
 # The storm the reports focus on: 21 Feb 2026 00:00 to 25 Feb 2026 00:00 UTC,
 # both ends inclusive.
-STORM_START = dt.datetime(2026, 2, 21, 0, 0, 0)
-STORM_END = dt.datetime(2026, 2, 25, 0, 0, 0)
+STORM_START = dt.datetime(2026, 2, 21, tzinfo=dt.timezone.utc)
+STORM_END = dt.datetime(2026, 2, 25, tzinfo=dt.timezone.utc)
 
 # Metadata labels of an export file's header block and the columns they fill.
 METADATA_TEXT_LABELS = {
@@ -66,8 +66,14 @@ def clean_rain(lines: DataFrame, positions=(0, 1, 2), keep=("gauge_code", "line_
 
 
 def filter_period(df: DataFrame, time_col: str, start=STORM_START, end=STORM_END) -> DataFrame:
-    """Rows with ``start <= time_col <= end`` (both ends inclusive)."""
-    return df.filter(F.col(time_col).between(F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")))
+    """Rows with ``start <= time_col <= end`` (both ends inclusive; without a zone they are UTC)."""
+    return df.filter(F.col(time_col).between(instant(start), instant(end)))
+
+
+def one_reading_per_hour(readings: DataFrame) -> DataFrame:
+    """The wettest reading of each gauge and hour, so that an hour exported twice counts once."""
+    wettest = F.max_by(F.struct("line_no", "rain_mm"), F.struct("rain_mm", -F.col("line_no")))
+    return readings.groupBy("gauge_code", "observed_at").agg(wettest.alias("_reading")).select("gauge_code", "observed_at", "_reading.*")
 
 
 def gauge_metadata(lines: DataFrame) -> DataFrame:

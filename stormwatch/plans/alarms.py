@@ -15,7 +15,7 @@ from stormwatch.operators.events import new_events
 from stormwatch.operators.impact import hourly_impact
 from stormwatch.schemas import DECODED_COLUMNS, EVENTS_COLUMNS, HOURLY_COLUMNS, IMPACT_COLUMNS
 from stormwatch.session import new_work_dir
-from stormwatch.sources.tables import ParquetTable, load, read_events_table, replace_rows
+from stormwatch.sources.tables import ParquetTable, append_new, append_rows, load, read_events_table, replace_rows
 
 _WITH_ARRIVAL = ("topic_partition", "record_offset", "msg_timestamp", "msg_value")
 
@@ -56,29 +56,31 @@ def append_alarm_events(spark: SparkSession, data_dir: str, target: str | None =
                         now: dt.datetime | None = None) -> DataFrame:
     """Merge new valid alarms into the events table; return the table after the merge.
 
-    Only the rows whose id the table does not hold are written (to ``target``,
-    a fresh folder by default, the table's new part); stored rows are never
-    rewritten.  Records breaking the events contract go to
-    ``<target>_rejected_records`` with their rules.  The merged table is the stored rows plus that part, read back,
-    so the merge runs once and its lineage is cut.  Running the merge again
-    against the merged table with the same records adds no rows.
+    The table is the stored rows plus ``target``, the folder of what earlier
+    merges added (a fresh one by default).  Only rows whose id neither holds are
+    appended to ``target``, so a second run with the same records adds nothing and
+    one with other records keeps what the first added.  Records breaking the events
+    contract are added once to ``<target>_rejected_records`` with their rules.
     """
+    target = target or new_work_dir(spark, "events-new-part")
+    added = ParquetTable(target)
     stored = load(spark, data_dir, "alarm_events").select(*EVENTS_COLUMNS)
+    held = stored.select("alarm_id").unionByName(read_events_table(spark, added).select("alarm_id"))
     decoded = decoded_records(spark, data_dir, keep=_WITH_ARRIVAL)
     # decode and check once; both outputs below read the checked records
     checked = quality.check_contract(decoded).persist()
     try:
         eligible = checked.filter(quality.passes()).drop("violations", "msg_value", "station_key", "malformed")
-        target = target or new_work_dir(spark, "events-new-part")
-        new_events(stored, eligible, audit_time(now)).write.mode("overwrite").parquet(target)
+        append_rows(new_events(held, eligible, audit_time(now)), added)
         # records that break the events contract are quarantined beside the new part
-        checked.filter(~quality.passes()).select(
+        rejected = checked.filter(~quality.passes()).select(
             "topic_partition", "record_offset", payload_text("msg_value").alias("raw_value"), "malformed",
             "violations",
-        ).write.mode("overwrite").parquet(f"{target}_rejected_records")
+        )
+        append_new(rejected, ParquetTable(f"{target}_rejected_records"), ["topic_partition", "record_offset"])
     finally:
         checked.unpersist()
-    return stored.unionByName(read_events_table(spark, ParquetTable(target)))
+    return stored.unionByName(read_events_table(spark, added))
 
 
 def refresh_hourly_table(spark: SparkSession, data_dir: str, target: str | None = None,
@@ -91,12 +93,15 @@ def refresh_hourly_table(spark: SparkSession, data_dir: str, target: str | None
     """
     events = load(spark, data_dir, "alarm_events")
     impact = hourly_impact(events, exact=True)
-    checked = quality.check_contract(impact, quality.HOURLY_CONTRACT)
+    checked = quality.check_contract(impact, quality.HOURLY_CONTRACT).persist()
     good = checked.filter(quality.passes()).select(*IMPACT_COLUMNS).withColumn("updated_at", audit_time(now))
     target = target or new_work_dir(spark, "hourly-table")
-    replace_rows(good, ParquetTable(target))
-    # the groups the table cannot hold are reported beside it, with their rules
-    replace_rows(checked.filter(~quality.passes()), ParquetTable(f"{target}_rejected_groups"))
+    try:
+        replace_rows(good, ParquetTable(target))
+        # the groups the table cannot hold are reported beside it, with their rules
+        replace_rows(checked.filter(~quality.passes()), ParquetTable(f"{target}_rejected_groups"))
+    finally:
+        checked.unpersist()
     return spark.read.parquet(target).select(*HOURLY_COLUMNS)
 
 

@@ -18,7 +18,7 @@ def rain_vs_alarms(spark: SparkSession, data_dir: str, start=wx.STORM_START, end
 
 
 def expected_vs_observed(spark: SparkSession, data_dir: str, start=wx.STORM_START, end=wx.STORM_END) -> DataFrame:
-    scored = score_exposure_all_regions(spark, data_dir, start, end)
+    scored = score_exposure_all_regions(spark, data_dir, start, end, once_per_hour=True)
     return an.expected_vs_observed(scored, load(spark, data_dir, "alarm_events"))
 
 
@@ -57,14 +57,18 @@ RAIN_VS_ALARMS_SQL = _rain_vs_alarms_sql()
 
 def tier_hit_rate(spark: SparkSession, data_dir: str, start=wx.STORM_START, end=wx.STORM_END) -> DataFrame:
     """Observed alarm rate of exposed station-hours per rain tier, beside the modelled probability."""
-    scored = score_exposure_all_regions(spark, data_dir, start, end)
+    scored = score_exposure_all_regions(spark, data_dir, start, end, once_per_hour=True)
     return an.tier_hit_rate(scored, load(spark, data_dir, "alarm_events"))
 
 
 def _with_exposure(select: str) -> str:
     from stormwatch.plans.exposure import _all_regions_sql
 
-    return _all_regions_sql() + select
+    hourly = """
+, once AS (SELECT * FROM scored QUALIFY row_number() OVER (
+             PARTITION BY gauge_code, station_id, observed_at ORDER BY rain_mm DESC, line_no) = 1)
+"""
+    return _all_regions_sql() + hourly + select
 
 
 EXPECTED_VS_OBSERVED_SQL = _with_exposure("""
@@ -73,7 +77,7 @@ EXPECTED_VS_OBSERVED_SQL = _with_exposure("""
            FROM alarm_events WHERE event_time IS NOT NULL GROUP BY ALL),
 expected AS (SELECT gauge_code, state, upper(municipality) AS place, observed_at AS hour,
                     count(DISTINCT station_id) AS stations_exposed, sum(outage_probability) AS expected_outages
-             FROM scored GROUP BY ALL)
+             FROM once GROUP BY ALL)
 SELECT e.gauge_code, e.state, e.place AS municipality, e.hour, e.stations_exposed, e.expected_outages,
        CAST(coalesce(h.stations_hit, 0) AS BIGINT) AS stations_hit
 FROM expected e LEFT JOIN hits h ON h.state = e.state AND h.place = e.place AND h.hour = e.hour
@@ -84,6 +88,6 @@ TIER_HIT_RATE_SQL = _with_exposure("""
            WHERE event_time IS NOT NULL)
 SELECT tier, count(*) AS station_hours, count(h.station_id) AS hit_station_hours,
        count(h.station_id) / count(*) AS observed_rate, max(outage_probability) AS modelled_probability
-FROM scored s LEFT JOIN hits h ON h.station_id = s.station_id AND h.hour = s.observed_at
+FROM once s LEFT JOIN hits h ON h.station_id = s.station_id AND h.hour = s.observed_at
 GROUP BY tier
 """)

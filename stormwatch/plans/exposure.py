@@ -19,11 +19,20 @@ def _readings(spark, data_dir, start, end) -> DataFrame:
     return wx.filter_period(wx.clean_rain(_lines(spark, data_dir)), "observed_at", start, end)
 
 
+def _region(spark: SparkSession, data_dir: str, gauge: str | None, state: str | None, municipality: str | None) -> tuple:
+    """The caller's gauge, state and municipality, or the default region when none is given."""
+    given = (gauge, state, municipality)
+    if all(part is None for part in given):
+        return default_region(spark, data_dir)
+    if any(part is None for part in given):
+        raise ValueError("give gauge, state and municipality together, or none of them")
+    return given
+
+
 def score_exposure(spark: SparkSession, data_dir: str, state: str | None = None, municipality: str | None = None,
                    gauge: str | None = None, start=wx.STORM_START, end=wx.STORM_END) -> DataFrame:
     """Every station of one municipality paired with every reading of one gauge in a period."""
-    if state is None or municipality is None or gauge is None:
-        gauge, state, municipality = default_region(spark, data_dir)
+    gauge, state, municipality = _region(spark, data_dir, gauge, state, municipality)
     # The chosen region is one assignment row (gauge, state, name), so the
     # stations meet the gauge's readings through the same equi-joins as in
     # the all-regions job rather than through a product with constants.
@@ -33,11 +42,16 @@ def score_exposure(spark: SparkSession, data_dir: str, state: str | None = None,
     return ex.score_exposure(stations, readings)
 
 
-def score_exposure_all_regions(spark: SparkSession, data_dir: str, start=wx.STORM_START, end=wx.STORM_END) -> DataFrame:
-    """Exposure of every municipality that has a gauge, each against its own gauge."""
+def score_exposure_all_regions(spark: SparkSession, data_dir: str, start=wx.STORM_START, end=wx.STORM_END,
+                               once_per_hour: bool = False) -> DataFrame:
+    """Exposure of every municipality that has a gauge, each against its own gauge.
+
+    Hours that a gauge exported twice give two rows, or one with ``once_per_hour``.
+    """
     gauges = wx.gauge_metadata(_lines(spark, data_dir))
     stations = ex.gauge_stations(_registry(spark, data_dir), gauges)
-    return ex.score_exposure(stations, _readings(spark, data_dir, start, end))
+    readings = _readings(spark, data_dir, start, end)
+    return ex.score_exposure(stations, wx.one_reading_per_hour(readings) if once_per_hour else readings)
 
 
 def sampled_outages(spark: SparkSession, data_dir: str, seed: int = SEED, **region) -> DataFrame:

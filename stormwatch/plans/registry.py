@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormwatch.operators import registry as reg
 from stormwatch.schemas import REGISTRY_COLUMNS
+from stormwatch.session import new_work_dir
 from stormwatch.sources.tables import load
 
+_LOG = logging.getLogger(__name__)
+
 TOP_CARRIERS = 15
 TOP_STATES = 30
 PREVIEW_ROWS = 5
@@ -19,7 +24,15 @@ def _registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row count, masked/unmasked latitudes, distinct stations and municipality codes."""
+    """Row count, masked/unmasked latitudes, distinct stations and municipality codes.
+
+    Sample rows and the top carriers and states are written as one table each below a
+    fresh work folder, which is logged together with the schema.
+    """
+    side, folder = registry_profile_side_outputs(spark, data_dir), new_work_dir(spark, "registry-profile")
+    _LOG.info("schema: %s; sample rows, top carriers and states are in %s", side.pop("schema"), folder)
+    for name, part in side.items():
+        part.write.parquet(f"{folder}/{name}")
     return reg.profile_registry(_registry(spark, data_dir)).select(
         "total_rows",
         F.col("masked_latitude"),
@@ -76,7 +89,9 @@ def stations_per_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_dimension(spark: SparkSession, data_dir: str, state: str | None = None,
                       municipality: str | None = None) -> DataFrame:
     """Stations of one municipality; by default the one of the first weather gauge."""
-    if state is None or municipality is None:
+    if (state is None) != (municipality is None):
+        raise ValueError("give state and municipality together, or neither")
+    if state is None:
         from stormwatch.plans.weather import default_region
 
         _, state, municipality = default_region(spark, data_dir)

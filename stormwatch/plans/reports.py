@@ -5,24 +5,35 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stormwatch.operators import reports as rp
 from stormwatch.operators.impact import hourly_impact
 from stormwatch.schemas import EVENTS_COLUMNS
+from stormwatch.session import new_work_dir
 from stormwatch.sources.tables import load
 
+_LOG = logging.getLogger(__name__)
+
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "alarm_events").select(*EVENTS_COLUMNS)
 
 
 def municipality_report(spark, data_dir, municipality: str | None = None) -> DataFrame:
-    """Headline figures for one municipality; warns when the events table is empty."""
-    events = _events(spark, data_dir)
-    if events.isEmpty():
-        logging.getLogger(__name__).warning("the events table is empty: no municipality to report on")
-    return rp.municipality_report(events, municipality)
+    """Headline figures for one municipality; an empty events table gives a notice and no row.
+
+    The other parts of the report (see ``report_bundle``) are written as one table
+    each below a fresh work folder, which is logged.
+    """
+    if _events(spark, data_dir).isEmpty():
+        _LOG.warning("the events table is empty: no municipality to report on")
+        return rp.municipality_report(_events(spark, data_dir), municipality).limit(0)
+    parts = report_bundle(spark, data_dir, municipality)
+    headline, folder = parts.pop("headline"), new_work_dir(spark, "municipality-report")
+    for name, part in parts.items():
+        part.write.parquet(f"{folder}/{name}")
+    _LOG.info("series, carriers and latest alarms are in %s", folder)
+    return headline
 
 
 def municipality_list(spark, data_dir) -> DataFrame:
@@ -89,7 +100,7 @@ def report_bundle(spark, data_dir, municipality: str | None = None) -> dict[str,
     if municipality is None:
         # resolve the default name once (one small aggregate), so every part
         # filters on a literal that reaches the Parquet scan
-        municipality = events.agg(F.min("municipality")).first()[0]
+        municipality = rp.default_municipality(events)
     rows = rp.filter_municipality(events, municipality)
     return {
         "headline": rp.municipality_report(events, municipality),

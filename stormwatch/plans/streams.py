@@ -26,6 +26,13 @@ def _topic(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None
                         max_files_per_trigger=max_files_per_trigger)
 
 
+def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table a query wrote, or an empty one if the topic gave it nothing to write."""
+    if not table_exists(spark, ParquetTable(path)):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path)
+
+
 def stream_alarm_events(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                         now: dt.datetime | None = None) -> DataFrame:
     """Stream valid alarms into a new events table (one row per id) and return it."""
@@ -44,17 +51,14 @@ def stream_hourly_impact_exact(spark: SparkSession, data_dir: str, work_dir: str
     agg = mon.impact_stream(_topic(spark, data_dir), "complete", exact=True)
     q = mon.emit(agg, "complete", _Keep(f"{work}/hourly"), f"{work}/checkpoints/hourly", None)
     mon.run_until_done([q])
-    return spark.read.parquet(f"{work}/hourly").select(*IMPACT_COLUMNS)
+    return _written(spark, f"{work}/hourly", _IMPACT_SCHEMA).select(*IMPACT_COLUMNS)
 
 
 def _impact_log(spark, data_dir, mode, work_dir) -> DataFrame:
     work = work_dir or new_work_dir(spark, f"stream-hourly-{mode}")
     q = mon.run_impact_log(_topic(spark, data_dir), mode, ParquetTable(f"{work}/log"), f"{work}/checkpoints/{mode}")
     mon.run_until_done([q])
-    log = f"{work}/log"
-    if not table_exists(spark, ParquetTable(log)):
-        return spark.createDataFrame([], _LOG_SCHEMA)
-    return spark.read.parquet(log).select(*IMPACT_COLUMNS, F.col("batch_id").cast("long").alias("batch_id"))
+    return _written(spark, f"{work}/log", f"{_IMPACT_SCHEMA}, batch_id long").select(*IMPACT_COLUMNS, F.col("batch_id").cast("long").alias("batch_id"))
 
 
 def hourly_impact_update_mode(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -79,7 +83,7 @@ def monitor_alarms(spark: SparkSession, data_dir: str, work_dir: str | None = No
         checkpoints=f"{work}/checkpoints",
     )
     mon.run_until_done(mon.run_monitor(_topic(spark, data_dir), targets, every=None, now=now))
-    return spark.read.parquet(f"{work}/hourly").select(*HOURLY_COLUMNS)
+    return _written(spark, f"{work}/hourly", f"{_IMPACT_SCHEMA}, updated_at timestamp").select(*HOURLY_COLUMNS)
 
 
 def console_alarm_monitor(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -87,7 +91,8 @@ def console_alarm_monitor(spark: SparkSession, data_dir: str, work_dir: str | No
     work = work_dir or new_work_dir(spark, "console")
     keep = ParquetTable(f"{work}/hourly")
     mon.run_until_done(mon.run_console_monitor(_topic(spark, data_dir), f"{work}/checkpoints", keep, every=None))
-    return spark.read.parquet(keep.path).orderBy("window", "municipality", "state")
+    schema = _IMPACT_SCHEMA.replace("window_start timestamp, window_end timestamp", "window struct<start: timestamp, end: timestamp>")
+    return _written(spark, keep.path, schema).orderBy("window", "municipality", "state")
 
 
 class _Keep:
@@ -105,7 +110,7 @@ class _Keep:
             batch.unpersist()
 
 
-_LOG_SCHEMA = (
+_IMPACT_SCHEMA = (
     "window_start timestamp, window_end timestamp, municipality string, state string, "
-    "affected_stations bigint, alarm_count bigint, avg_duration_min double, max_rain_mm double, batch_id bigint"
+    "affected_stations bigint, alarm_count bigint, avg_duration_min double, max_rain_mm double"
 )

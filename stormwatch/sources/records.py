@@ -89,9 +89,10 @@ def publish_ordered(messages: DataFrame) -> DataFrame:
 def publish_alarms(messages: DataFrame, target: KafkaTopic | str, topic: str = "station-power-alarms") -> None:
     """Send keyed messages to a Kafka topic, or append them as record files to a folder.
 
-    In a folder, each task plays one topic partition: its messages get offsets
-    from 0 in publishing order, so the folder reads back (``read_records``) as
-    a topic whose records of one key are in event-time order.
+    In a folder, each task plays one topic partition: its messages get offsets in
+    publishing order, behind those that the partition already has, so the folder
+    reads back (``read_records``) as a topic whose records of one key are in
+    event-time order.  All messages of a key go through one task, which that order asks for.
     """
     ordered = publish_ordered(messages)
     if isinstance(target, KafkaTopic):
@@ -105,7 +106,7 @@ def publish_alarms(messages: DataFrame, target: KafkaTopic | str, topic: str = "
         )
         return
     part = F.spark_partition_id()
-    ordered.select(
+    numbered = ordered.select(
         (F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)).alias("record_offset"),
         part.alias("topic_partition"),
         F.col("msg_key").cast("binary").alias("msg_key"),
@@ -113,4 +114,12 @@ def publish_alarms(messages: DataFrame, target: KafkaTopic | str, topic: str = "
         F.lit(topic).alias("topic"),
         F.current_timestamp().alias("msg_timestamp"),
         F.lit(0).alias("timestamp_type"),
-    ).write.mode("append").parquet(target)
+    )
+    if path_is_dir(messages.sparkSession, target):
+        stored = messages.sparkSession.read.schema(RECORD_SCHEMA).parquet(target)
+        taken = stored.groupBy("topic_partition").agg((F.max("record_offset") + 1).alias("_taken"))
+        # One row per topic partition, so it is small enough to send to every task.
+        numbered = numbered.join(F.broadcast(taken), "topic_partition", "left").withColumn(
+            "record_offset", F.col("record_offset") + F.coalesce("_taken", F.lit(0))
+        ).select(*RECORD_COLUMNS)
+    numbered.write.mode("append").parquet(target)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,10 +60,18 @@ def read_table(spark: SparkSession, target: Target) -> DataFrame:
 
 
 def read_events_table(spark: SparkSession, target: Target) -> DataFrame:
-    """The events table's twelve columns (storage bookkeeping columns dropped)."""
+    """The events table's twelve columns, one row per alarm id.
+
+    A table written by a stream can hold an id several times, when an earlier
+    record arrived in a later batch; the row of the latest batch counts.
+    """
     if isinstance(target, ParquetTable) and not _exists(spark, target.path):
         return spark.createDataFrame([], EVENTS_SCHEMA)
-    return read_table(spark, target).select(*EVENTS_COLUMNS)
+    rows = read_table(spark, target)
+    if isinstance(target, ParquetTable) and "batch_id" in rows.columns:
+        latest = F.max_by(F.struct(*EVENTS_COLUMNS), F.col("batch_id").cast("long"))
+        rows = rows.groupBy("alarm_id").agg(latest.alias("_row")).select("_row.*")
+    return rows.select(*EVENTS_COLUMNS)
 
 
 def read_hourly_table(spark: SparkSession, target: Target) -> DataFrame:
@@ -84,8 +93,11 @@ def table_exists(spark: SparkSession, target: Target) -> bool:
     try:
         read_table(spark, target).schema
         return True
-    except Exception:
-        return False
+    except Exception as error:
+        # Any other failure (a lost connection, say) must not pass for a missing table.
+        if re.search(r"does not exist|doesn't exist|not found|no such table|unknown table|42P01|42X05|42S02", str(error), re.I):
+            return False
+        raise
 
 
 def for_database(df: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -29,9 +30,9 @@ class MonitorTargets:
     checkpoints: str
 
 
-def decoded_stream(raw: DataFrame, dedupe_delay: str = "6 hours", published_as_text: bool = False) -> DataFrame:
-    """Decoded alarms, one per broker record (copies removed with bounded state)."""
-    return decode_alarms(dedupe_record_stream(raw, dedupe_delay), keep=DETAIL_KEEP, published_as_text=published_as_text)
+def decoded_stream(raw: DataFrame, published_as_text: bool = False, field_names: Mapping[str, str] | None = None) -> DataFrame:
+    """Decoded alarms, one per broker record; ``field_names`` maps columns to a topic's own JSON keys."""
+    return decode_alarms(dedupe_record_stream(raw), field_names, keep=DETAIL_KEEP, published_as_text=published_as_text)
 
 
 def impact_stream(
@@ -39,21 +40,21 @@ def impact_stream(
     mode: str = "complete",
     lateness: str = "2 hours",
     exact: bool = False,
-    dedupe_delay: str = "6 hours",
     keep_window: bool = False,
+    field_names: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Hourly impact of a record stream for an output ``mode``.
 
-    In complete mode every window is re-emitted and late alarms still count;
-    copies are removed under a broker-time watermark.  In update and append
+    In complete mode every window is re-emitted and late alarms still count,
+    however the records are split into micro-batches.  In update and append
     modes the event-time watermark (``lateness``) drops alarms whose window has
     closed and bounds the state; copies are then removed under that same
     watermark, since a query keeps a single watermark definition.
     """
     if mode == "complete":
-        decoded = decode_alarms(dedupe_record_stream(raw, dedupe_delay))
+        decoded = decode_alarms(dedupe_record_stream(raw), field_names)
     else:
-        decoded = with_lateness(decode_alarms(raw), lateness).dropDuplicates(
+        decoded = with_lateness(decode_alarms(raw, field_names), lateness).dropDuplicates(
             ["topic_partition", "record_offset", "event_time"]
         )
     return hourly_impact(decoded, exact=exact, keep_window=keep_window)
@@ -115,12 +116,12 @@ ARRIVAL = ("msg_timestamp", "topic_partition", "record_offset")
 
 
 def first_arrivals(decoded: DataFrame) -> DataFrame:
-    """Per alarm id, its earliest valid record and the first and last batch it was seen in.
+    """Per alarm id, its earliest valid record, the batch that brought it and the last batch.
 
     A keyed streaming aggregate: the minimum of a struct that leads with
     (broker time, partition, offset) is the earliest arrival, and the batch
-    time (constant within a micro-batch) tells which ids a batch sees for the
-    first time.  The ids already written live in the query's state store,
+    time (constant within a micro-batch) tells which ids are new in a batch or
+    got an earlier record from it.  The ids already written live in the query's state store,
     partitioned by id and checkpointed, so a batch costs work in proportion to
     its own records - the events table is never scanned.  State holds one row
     per id; use the RocksDB state store provider for large tables.
@@ -132,8 +133,7 @@ def first_arrivals(decoded: DataFrame) -> DataFrame:
         ok.withColumn("_batch_time", F.current_timestamp())
         .groupBy("alarm_id")
         .agg(
-            F.min(F.struct(*ARRIVAL, *payload)).alias("_first"),
-            F.min("_batch_time").alias("_first_batch"),
+            F.min(F.struct(*ARRIVAL, *payload, "_batch_time")).alias("_first"),
             F.max("_batch_time").alias("_last_batch"),
         )
     )
@@ -177,6 +177,7 @@ def run_monitor(
     every: str | None = "10 seconds",
     exact: bool = False,
     now: dt.datetime | None = None,
+    field_names: Mapping[str, str] | None = None,
 ) -> list[StreamingQuery]:
     """Start the detail, quarantine and aggregate queries side by side.
 
@@ -184,13 +185,15 @@ def run_monitor(
     the quarantine query writes records breaking the events contract; the
     aggregate query replaces the hourly table with the complete aggregate
     after every non-empty batch.  Each query has its own checkpoint folder.
+    A topic with other JSON keys is read with ``field_names`` (for example
+    ``schemas.LEGACY_FIELD_NAMES``).
     """
-    detail = append_events(decoded_stream(raw), targets.events, f"{targets.checkpoints}/events", every, now)
+    detail = append_events(decoded_stream(raw, field_names=field_names), targets.events, f"{targets.checkpoints}/events", every, now)
     queries = [detail]
     if targets.rejected_records is not None:
-        queries.append(quarantine_records(decoded_stream(raw), targets.rejected_records,
+        queries.append(quarantine_records(decoded_stream(raw, field_names=field_names), targets.rejected_records,
                                           f"{targets.checkpoints}/rejects", every))
-    aggregate = replace_snapshot(impact_stream(raw, "complete", exact=exact), targets.hourly,
+    aggregate = replace_snapshot(impact_stream(raw, "complete", exact=exact, field_names=field_names), targets.hourly,
                                  f"{targets.checkpoints}/hourly", targets.rejected_groups, every, now)
     return queries + [aggregate]
 

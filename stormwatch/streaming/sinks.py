@@ -131,7 +131,11 @@ class ShowAndKeep:
 
 
 class NewEventsWriter:
-    """Append the alarm ids a micro-batch sees for the first time (see ``first_arrivals``).
+    """Append the alarms whose earliest record a micro-batch brings (see ``first_arrivals``).
+
+    An id whose earlier record arrives in a later batch is written again; reading the
+    table (``read_events_table``) keeps the row of the latest batch.  A database keeps
+    the row it took first.
 
     Parquet targets are partitioned by event date and batch id; a batch's
     partitions are replaced if it runs again, so a replayed batch writes no
@@ -146,7 +150,7 @@ class NewEventsWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            fresh = batch.filter(F.col("_first_batch") == F.col("_last_batch")).select("alarm_id", "_first.*")
+            fresh = batch.filter(F.col("_first._batch_time") == F.col("_last_batch")).select("alarm_id", "_first.*")
             if "estimated_end" not in fresh.columns:
                 fresh = fresh.withColumn("estimated_end", estimated_end("event_time", "duration_min"))
             if fresh.isEmpty():

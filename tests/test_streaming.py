@@ -188,7 +188,8 @@ def test_new_events_writer_replay(spark, work_dir):
         F.col("_first.municipality").alias("municipality"), F.col("_first.state").alias("state"),
         F.lit("POWER_LOSS").alias("alarm_type"), F.lit(t0).cast("timestamp").alias("event_time"),
         F.lit(None).cast("timestamp").alias("estimated_end"), F.lit(1.0).alias("rain_mm"),
-        F.lit(10).alias("duration_min"), F.lit(None).cast("timestamp").alias("published_at")))
+        F.lit(10).alias("duration_min"), F.lit(None).cast("timestamp").alias("published_at"),
+        F.col("_first_batch").alias("_batch_time")))
     events = ParquetTable(f"{work_dir}/events")
     writer = NewEventsWriter(events, t1)
     writer(rows, 7)
