@@ -52,7 +52,9 @@ class NGrams:
         pairs, triples = letter[1:] | letter[:-1], letter[1:-1] & (letter[2:] | letter[:-2])
         hashes = np.concatenate((pair[pairs], triple[triples]))
         hashes = ((hashes ^ (hashes >> np.uint32(15))) * np.uint32(0x2C1B3C6D)) >> np.uint32(17)
-        return hashes.astype(np.int64), np.concatenate((source[:-1][pairs], source[1:-1][triples]))
+        # A pair at the start of a text begins with the gap behind the text before it.
+        pair_source = np.where(letter[1:], source[1:], source[:-1])
+        return hashes.astype(np.int64), np.concatenate((pair_source[pairs], source[1:-1][triples]))
 
 
 @dataclass
