@@ -134,8 +134,10 @@ def _naming(length: int, windows: bool) -> Callable[[Iterator[pa.RecordBatch]],
             if windows:
                 wanted = _among(names, owner, _lists(batch.column("found")))
                 names = np.where(wanted, _window_names(words, names, length), _UNNAMED)
-            fresh = names != _UNNAMED
-            fresh[1:] &= (names[1:] != names[:-1]) | (owner[1:] != owner[:-1])
+            # A text names each symbol once, however often it repeats it.
+            salt = mixed(np.arange(batch.num_rows, dtype=np.uint64) + np.uint64(1))
+            named = np.flatnonzero(names != _UNNAMED)
+            fresh = named[np.unique(names[named] ^ salt[owner[named]], return_index=True)[1]]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names[fresh].view(np.int64)), batch.column("doc").take(pa.array(owner[fresh]))], names=["name", "doc"]
             )
