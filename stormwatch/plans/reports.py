@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stormwatch.operators import reports as rp
 from stormwatch.operators.impact import hourly_impact
@@ -93,6 +94,15 @@ def hourly_impact_approx(spark, data_dir) -> DataFrame:
 def daily_impact(spark, data_dir) -> DataFrame:
     return hourly_impact(_events(spark, data_dir), size="1 day", exact=True)
 
+
+def carrier_daily_impact(spark, data_dir) -> DataFrame:
+    """Alarms and distinct stations hit per carrier and UTC day; alarms without a carrier are left out."""
+    events = _events(spark, data_dir).where("carrier IS NOT NULL")
+    return events.groupBy("carrier", F.to_date("event_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("alarms"), F.count_distinct("station_id").alias("stations")
+    )
+
+
 def report_bundle(spark, data_dir, municipality: str | None = None) -> dict[str, DataFrame]:
     """Everything a municipality page shows: headline figures, both hourly series,
     the carrier table and the latest 200 alarms, all over the same filtered rows."""
@@ -200,6 +210,11 @@ SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, station_id) AS INTEGER) A
 FROM alarm_events GROUP BY station_id ORDER BY position LIMIT 15
 """
 
+CARRIER_DAILY_IMPACT_SQL = """
+SELECT carrier, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS alarms, count(DISTINCT station_id) AS stations
+FROM alarm_events WHERE carrier IS NOT NULL GROUP BY ALL
+"""
+
 _IMPACT_SQL = """
 SELECT date_trunc('{unit}', event_time) AS window_start,
        date_trunc('{unit}', event_time) + INTERVAL 1 {unit} AS window_end,
