@@ -15,7 +15,11 @@ _WORD_START = re.compile(r" (?=\S)")
 _OTHER_SPACE = re.compile(r" (?:\s|\Z)")
 
 # Distinct words remembered per process; the memory is emptied beyond it.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_000_000
+
+# Printable stand-ins that byte-level vocabularies use for the bytes of UTF-8.
+_PLAIN = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_STAND_INS = {byte: 0x100 + k for k, byte in enumerate(sorted(set(range(256)).difference(_PLAIN)))}
 
 SENTENCE_ENDS = frozenset(".!?…。！？\n")
 
@@ -34,24 +38,50 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.words: dict[str, bytes] = {}
+        self.tails: dict[str, bytes] = {}
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
+    def _word(self, word: str) -> bytes | None:
+        """Ids of a space and ``word`` when it is all letters, the usual case, else None."""
+        if not word.isalpha():
+            return None
+        stand_ins = (" " + word).encode().decode("latin-1").translate(_STAND_INS)
+        return np.array([t.id for t in self.tokenizer.model.tokenize(stand_ins)], dtype="<u4").tobytes()
+
+    def _learn(self, new: set[str]) -> None:
+        """Remember the ids of words, each taken with the space before it."""
+        words, others = self.words, []
+        for word in new:
+            # Letters and the punctuation behind them are separate pieces.
+            letters = word.rstrip(".,;:!?")
+            ids = words.get(letters) or self._word(letters)
+            if ids is None:
+                others.append(word)
+            elif letters is word or letters == word:
+                words[word] = ids
+            else:
+                words[letters] = ids
+                tail = word[len(letters):]
+                if tail not in self.tails:
+                    self.tails[tail] = self._ids([tail])[0]
+                words[word] = ids + self.tails[tail]
+        words.update(zip(others, self._ids([" " + w for w in others])))
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """One array of unsigned 32-bit ids per text; null and empty give none."""
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
+            self.tails.clear()
         parts = [
             (_WORD_START.split(t) if _OTHER_SPACE.search(t) else t.split(" ")) if t else [""]
             for t in texts
         ]
         heads = self._ids([p[0] for p in parts])
-        words = self.words
-        new = list(set().union(*(p[1:] for p in parts)).difference(words)) if parts else []
-        words.update(zip(new, self._ids([" " + w for w in new])))
-        get = words.__getitem__
+        self._learn(set().union(*(p[1:] for p in parts)).difference(self.words))
+        get = self.words.__getitem__
         return [
             np.frombuffer(head + b"".join(map(get, p[1:])), dtype="<u4")
             for head, p in zip(heads, parts)
