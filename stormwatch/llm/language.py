@@ -110,7 +110,7 @@ def fit(labelled: DataFrame, training_rows: int = 1_000_000) -> LanguageModel:
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with the columns lang_pred and score (the posterior) in place of nothing else."""
+    """``docs`` with the columns lang_pred and score (the posterior) added, or replaced."""
     spark = docs.sparkSession
     sent = spark.sparkContext.broadcast(model)
     names = [c for c in docs.columns if c not in ("lang_pred", "score")]
