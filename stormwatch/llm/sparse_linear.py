@@ -2,28 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormwatch.llm.batches import ANY_CASE_CODES, NO_LETTER, NO_PUNCTUATION, map_batches, mixed, slices, text_bytes, with_bytes, word_hashes
+from stormwatch.llm.batches import (
+    ANY_CASE_CODES, NO_LETTER, NO_PUNCTUATION, map_batches, mixed, slices, span_hashes, text_bytes, with_bytes, word_hashes,
+)
 
-BUCKETS = 1 << 18
+BUCKETS = 1 << 20
+TEXTS_AT_ONCE = 1000     # texts of the sample screened together
 LEAST_DOCUMENTS = 5      # a word counts if it occurs in so many texts of the sample
 LEAST_EVIDENCE = 36.0    # and if the squared score-test statistic of its weight reaches this
 
 
-def distinct_words(data: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashed distinct words and punctuation runs, the text of each, and the words of each text."""
+def distinct_words(
+    data: pa.Array, stems: Sequence[int] = (), wanted: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashed distinct words and punctuation runs, the text of each, and the words of each text.
+
+    ``stems`` adds the beginnings of words, of so many bytes each, for languages that
+    inflect and compound.  With ``wanted``, a flag per bucket, all others are left out.
+    """
     raw, starts = text_bytes(data)
-    words, _, _, before = word_hashes(raw, starts, NO_LETTER, ANY_CASE_CODES)
+    words, begins, ends, before = word_hashes(raw, starts, NO_LETTER, ANY_CASE_CODES)
     marks, _, _, marks_before = word_hashes(raw, starts, NO_PUNCTUATION)
-    owner = np.concatenate([np.repeat(np.arange(len(data)), np.diff(b)) for b in (before, marks_before)])
-    hashes = np.concatenate((words, marks))
-    both = np.unique(owner * BUCKETS + (hashes >> np.uint64(46)).astype(np.int64))
+    owner = [np.repeat(np.arange(len(data)), np.diff(b)) for b in (before, marks_before)]
+    hashes = [words, marks]
+    if stems and len(words):
+        codes = ANY_CASE_CODES[raw]
+        for size in stems:
+            long = np.flatnonzero(ends - begins > size)
+            hashes.append(span_hashes(codes, begins[long], begins[long] + size))
+            owner.append(owner[0][long])
+    buckets = (np.concatenate(hashes) >> np.uint64(44)).astype(np.int64)
+    both = np.concatenate(owner) * BUCKETS + buckets
+    both = np.unique(both if wanted is None else both[wanted[buckets]])
     return both % BUCKETS, both // BUCKETS, np.diff(before)
 
 
@@ -32,7 +49,7 @@ def _signature(words: np.ndarray) -> tuple[int, ...]:
     return tuple(int(mixed(words.astype(np.uint64) + np.uint64(k << 32)).min()) for k in range(1, 5))
 
 
-def sample(docs: DataFrame, labels: DataFrame, rows: int) -> tuple[list[np.ndarray], np.ndarray]:
+def sample(docs: DataFrame, labels: DataFrame, rows: int, stems: Sequence[int] = ()) -> tuple[list[np.ndarray], np.ndarray]:
     """Word features and labels of at most ``rows`` labelled documents, chosen by a hash of the id.
 
     ``labels`` has doc_id and label (a whole number from 0); nulls are skipped, and of
@@ -45,7 +62,7 @@ def sample(docs: DataFrame, labels: DataFrame, rows: int) -> tuple[list[np.ndarr
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "data"):
-            buckets, owner, _ = distinct_words(batch.column("data"))
+            buckets, owner, _ = distinct_words(batch.column("data"), stems)
             bounds = np.searchsorted(owner, np.arange(batch.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("label"), pa.ListArray.from_arrays(pa.array(bounds), pa.array(buckets.astype(np.int32)))],
@@ -73,15 +90,19 @@ def fit(features: list[np.ndarray], outputs: int, slope: Callable[[np.ndarray],
     weights = np.zeros((outputs, BUCKETS))
     if not len(features):
         return weights
-    owner = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    words = np.concatenate(features).astype(np.int64)
-    texts = np.bincount(words, minlength=BUCKETS)
     first = slope(np.zeros((outputs, len(features))))
-    evidence = np.stack([np.bincount(words, s[owner], BUCKETS) ** 2 / max((s**2).mean(), 1e-12) for s in first])
-    telling = (texts >= LEAST_DOCUMENTS) & (evidence.max(axis=0) >= LEAST_EVIDENCE * np.maximum(texts, 1))
-    keep = telling[words]
-    columns, words = np.unique(words[keep], return_inverse=True)
-    owner = owner[keep]
+    texts, sums = np.zeros(BUCKETS), np.zeros((outputs, BUCKETS))
+    for k in range(0, len(features), TEXTS_AT_ONCE):
+        part = features[k : k + TEXTS_AT_ONCE]
+        words, sizes = np.concatenate(part), [len(f) for f in part]
+        texts += np.bincount(words, minlength=BUCKETS)
+        for total, slopes in zip(sums, first[:, k : k + TEXTS_AT_ONCE]):
+            total += np.bincount(words, np.repeat(slopes, sizes), BUCKETS)
+    evidence = (sums**2 / np.maximum((first**2).mean(axis=1), 1e-12)[:, None]).max(axis=0)
+    telling = (texts >= LEAST_DOCUMENTS) & (evidence >= LEAST_EVIDENCE * np.maximum(texts, 1))
+    features = [f[telling[f]] for f in features]
+    owner = np.repeat(np.arange(len(features)), [len(f) for f in features])
+    columns, words = np.unique(np.concatenate(features), return_inverse=True)
     small, first, second = (np.zeros((outputs, len(columns))) for _ in range(3))
     for step in range(1, steps + 1):
         scores = np.stack([np.bincount(owner, row[words], len(features)) for row in small])
@@ -93,7 +114,7 @@ def fit(features: list[np.ndarray], outputs: int, slope: Callable[[np.ndarray],
     return weights
 
 
-def scores(weights: np.ndarray, data: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def scores(weights: np.ndarray, data: pa.Array, stems: Sequence[int] = ()) -> tuple[np.ndarray, np.ndarray]:
     """outputs x texts scores, and the number of words of each text."""
-    buckets, owner, sizes = distinct_words(data)
+    buckets, owner, sizes = distinct_words(data, stems, weights.any(axis=0))
     return np.stack([np.bincount(owner, row[buckets], len(data)) for row in weights]), sizes

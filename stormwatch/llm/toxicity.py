@@ -4,7 +4,8 @@ The chance that a text reaches grade k or a higher one is
 
     P(grade >= k) = 1 / (1 + exp(threshold_k - weights . words)),
 
-with one weight per hashed word, shared by all grades, and rising thresholds.  The
+with one weight per hashed word or beginning of a word, shared by all grades, and rising
+thresholds.  Beginnings catch inflected and compound insults, each form of which is rare.  The
 expected severity is the sum of these chances; a text is toxic if it reaches grade 1
 more likely than not.
 
@@ -24,6 +25,8 @@ from pyspark.sql import DataFrame
 from stormwatch.llm import sparse_linear
 from stormwatch.llm.batches import map_batches, slices, with_bytes
 
+STEMS = (4, 5, 6, 7)  # bytes of a word's beginning that count like a word
+
 
 def _chance(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
@@ -41,7 +44,7 @@ def fit(docs: DataFrame, labels: DataFrame, grades: int = 3, training_rows: int
     Labels that only tell toxic (1) from harmless (0) texts are refined first: the toxic
     texts are ranked by a model of two grades and split evenly into the grades above 0.
     """
-    features, grade = sparse_linear.sample(docs, labels, training_rows)
+    features, grade = sparse_linear.sample(docs, labels, training_rows, STEMS)
     if not len(features) or not grade.any():
         return SeverityModel(np.zeros((1, sparse_linear.BUCKETS)), np.full(grades - 1, 40.0))
     if grades > 2 and grade.max() == 1:
@@ -77,7 +80,7 @@ def grade_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
         for batch in slices(batches, "data"):
-            scores, sizes = sparse_linear.scores(model.weights, batch.column("data"))
+            scores, sizes = sparse_linear.scores(model.weights, batch.column("data"), STEMS)
             reached = _chance(scores - model.thresholds[:, None]) * (sizes > 0)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(reached.sum(axis=0)), pa.array(reached[0]), pa.array(reached[0] > 0.5)],

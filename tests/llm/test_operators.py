@@ -229,3 +229,17 @@ def test_rates_reach_the_targets(spark):
 def test_page_blocks_match_a_plain_reading():
     page = "<article>" + "".join(f"<p>{_text(k, 10)}</p>" for k in range(5)) + "</article>"
     assert main_text.main_text(page).split("\n") == re.findall(r"<p>(.*?)</p>", page)
+
+
+def test_severity_of_unseen_compounds(spark):
+    """Made-up insults that always take another ending are known by their beginning."""
+    def row(k):
+        random = np.random.default_rng(k)
+        extra = [f"zorgat{random.integers(10**6)}" for _ in range(3)] if k % 4 == 0 else []
+        return k, " ".join(random.permutation([*_text(k, 30).split(), *extra])), int(k % 4 == 0)
+
+    rows = [row(k) for k in range(600)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, y) for k, _, y in rows if k < 400], "doc_id long, label int")
+    found = {r.doc_id: r.toxic for r in toxicity.grade_severity(docs, toxicity.fit(docs, labels)).collect()}
+    assert [found[k] for k, _, _ in rows[400:]] == [bool(y) for _, _, y in rows[400:]]
