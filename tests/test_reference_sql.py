@@ -2,7 +2,7 @@
 
 import pytest
 
-from stormwatch.plans import analysis, exposure, registry, reports, weather
+from stormwatch.plans import analysis, exposure, outages, registry, reports, weather
 from tests.conftest import duckdb_rows, spark_rows
 
 REGISTRY = ["station_registry"]
@@ -44,6 +44,9 @@ CASES = [
     (exposure.score_exposure_all_regions, exposure.SCORE_EXPOSURE_ALL_REGIONS_SQL, REGISTRY + WEATHER),
     (analysis.expected_vs_observed, analysis.EXPECTED_VS_OBSERVED_SQL, REGISTRY + WEATHER + EVENTS),
     (analysis.tier_hit_rate, analysis.TIER_HIT_RATE_SQL, REGISTRY + WEATHER + EVENTS),
+    (outages.continuous_outages, outages.CONTINUOUS_OUTAGES_SQL, EVENTS),
+    (outages.network_outage_share, outages.NETWORK_OUTAGE_SHARE_SQL, EVENTS + REGISTRY),
+    (outages.storm_risk_all_stations, outages.STORM_RISK_ALL_STATIONS_SQL, REGISTRY + WEATHER),
 ]
 
 
