@@ -44,10 +44,8 @@ class TextEncoder:
         found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
-    def _word(self, word: str) -> bytes | None:
-        """Ids of a space and ``word`` when it is all letters, the usual case, else None."""
-        if not word.isalpha():
-            return None
+    def _letters(self, word: str) -> bytes:
+        """Ids of a space and ``word``, which must be all letters."""
         stand_ins = (" " + word).encode().decode("latin-1").translate(_STAND_INS)
         return np.array([t.id for t in self.tokenizer.model.tokenize(stand_ins)], dtype="<u4").tobytes()
 
@@ -55,16 +53,17 @@ class TextEncoder:
         """Remember the ids of words, each taken with the space before it."""
         words, others = self.words, []
         for word in new:
-            # Letters and the punctuation behind them are separate pieces.
+            # Letters and the punctuation behind them are separate pieces; other signs
+            # form one piece with it, as in "word)."
             letters = word.rstrip(".,;:!?")
-            ids = words.get(letters) or self._word(letters)
-            if ids is None:
+            if not letters.isalpha():
                 others.append(word)
-            elif letters is word or letters == word:
-                words[word] = ids
-            else:
-                words[letters] = ids
-                tail = word[len(letters):]
+                continue
+            ids = words.get(letters)
+            if ids is None:
+                ids = words[letters] = self._letters(letters)
+            tail = word[len(letters):]
+            if tail:
                 if tail not in self.tails:
                     self.tails[tail] = self._ids([tail])[0]
                 words[word] = ids + self.tails[tail]

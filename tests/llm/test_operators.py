@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stormwatch.llm import exact_dedup, language, main_text, mixing, neighbours, packing, repeats, simhash, token_files, toxicity
 from stormwatch.llm.components import connected_components
-from stormwatch.llm.tokens import text_encoder, tokenizer_file
+from stormwatch.llm.tokens import TextEncoder, text_encoder, tokenizer_file
 from stormwatch.session import new_work_dir
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -56,6 +56,12 @@ def test_token_files_hold_every_text(spark, docs, work_dir):
     assert len(ids) == len(mask) == 64 and not ids.flags.owndata
 
 
+def test_ids_do_not_depend_on_earlier_texts():
+    encoder = TextEncoder(tokenizer_file())
+    for text in ("x foo) \"word\" 5% it's a", "x foo). \"word\", 5%. it's! a... foo, foo"):
+        assert encoder.encode([text])[0].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_exact_duplicates_across_batches(spark, docs):
     index = exact_dedup.DigestIndex(spark, f"digests_{uuid.uuid4().hex}", new_work_dir(spark, "index"), buckets=4)
     rows = exact_dedup.deduplicate(docs, index).collect()
