@@ -8,7 +8,8 @@ all pages agree and 1 when all differ:
 * presentation: how much the sequence of elements around it varies.
 
 Template parts repeat, so a path where both are low is unimportant, and its branch is
-left out of every page.  What a page says about itself goes first: elements and classes
+left out of every page.  Copies of a page count once here, as they repeat its main text
+too.  What a page says about itself goes first: elements and classes
 that name a menu, header, footer, sidebar, notice, advert, form or reader comments are
 left out in any case, and if a page has an ``article`` or ``main`` element, only that counts,
 and only branches with a class of their own are dropped from it.
@@ -18,7 +19,7 @@ white space runs turned into one space; they are joined by line feeds in page or
 
 Null or empty pages, and pages without main text, give an empty text; broken markup is read
 as far as it goes; pages without a host form one site; small sites have no unimportant
-paths; repeated rows are pages of their own; further columns are ignored.
+paths; repeated rows each give a row; further columns are ignored.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from hashlib import blake2b
 from zlib import crc32
 
 import pyarrow as pa
@@ -161,7 +163,10 @@ def path_number(path: str) -> int:
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per page and path: hashes of the text there and of the elements around it."""
+    """Per page and path: hashes of the text there and of the elements around it.
+
+    ``page`` is a hash of the page's texts, the same for copies of a page.
+    """
     for batch in slices(batches, "html"):
         rows = []
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
@@ -171,18 +176,21 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     values = seen.setdefault(path_number(block.place.path), [0, 0])
                     values[0] = crc32(block.text.encode("utf-8", "replace"), values[0])
                     values[1] = crc32(" ".join(block.parent.children).encode(), values[1])
-            rows += [(host, path, kind, value) for path, values in seen.items() for kind, value in enumerate(values)]
-        host, path, kind, value = zip(*rows) if rows else ((), (), (), ())
+            texts = sorted((path, values[0]) for path, values in seen.items())
+            digest = blake2b(repr(texts).encode(), digest_size=8).digest()
+            copy = int.from_bytes(digest, "little", signed=True)
+            rows += [(host, copy, path, kind, value) for path, values in seen.items() for kind, value in enumerate(values)]
+        host, copy, path, kind, value = zip(*rows) if rows else ((), (), (), (), ())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(host, pa.string()), pa.array(path, pa.int64()), pa.array(kind, pa.int32()), pa.array(value, pa.int64())],
-            names=["host", "path", "kind", "value"],
+            [pa.array(host, pa.string()), pa.array(copy, pa.int64()), pa.array(path, pa.int64()), pa.array(kind, pa.int32()), pa.array(value, pa.int64())],
+            names=["host", "page", "path", "kind", "value"],
         )
 
 
 def path_importance(pages: DataFrame) -> DataFrame:
-    """host, path, pages and importance of every path of a site's merged tree."""
-    features = map_batches(pages.select("host", "html"), _features, "host string, path long, kind int, value long")
-    alike = features.groupBy("host", "path", "kind", "value").agg(F.count("*").alias("n"))
+    """host, path, pages (without copies) and importance of every path of a site's merged tree."""
+    features = map_batches(pages.select("host", "html"), _features, "host string, page long, path long, kind int, value long")
+    alike = features.distinct().groupBy("host", "path", "kind", "value").agg(F.count("*").alias("n"))
     entropy = 1 - F.sum(F.col("n") * F.log("n")) / (F.sum("n") * F.log(F.sum("n")))
     each = alike.groupBy("host", "path", "kind").agg(F.sum("n").alias("pages"), F.when(F.sum("n") > 1, entropy).otherwise(1.0).alias("entropy"))
     return each.groupBy("host", "path").agg(F.max("pages").alias("pages"), F.max("entropy").alias("importance"))

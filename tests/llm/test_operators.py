@@ -172,6 +172,15 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert all(found[10 + k].text.startswith("Story") for k in range(12))  # the repeated welcome is gone
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    page = "<div class='lead'>Welcome</div><div class='story'>{}</div>"
+    rows = [(k, f"http://one.example/{k}", page.format("Only story")) for k in range(12)]
+    rows += [(100 + k, f"http://many.example/{k}", page.format(f"Story {max(k - 80, 0)}")) for k in range(100)]
+    found = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[k].endswith("Only story") for k in range(12))
+    assert all(found[100 + k] == f"Story {max(k - 80, 0)}" for k in range(100))
+
+
 def test_nearest_vectors(spark):
     random = np.random.default_rng(2)
     vectors = random.normal(size=(400, 6)) * random.uniform(0.5, 2, (400, 1))
