@@ -6,9 +6,14 @@ then fitted so that the expected tokens of each domain match the targets:
 
     minimise  sum over domains d of (sum_i rate_i * tokens_i * p_i(d) - target_d)**2
 
-by projected gradient steps.  Every step is one aggregation over the table; only the
-domain totals reach the driver.  Steps are scaled by the domains' overlap, so few
-are needed.
+Of all rates that do, those closest to 1 are taken.  They have the form
+
+    rate_i = max(least rate, 1 + sum over domains d of pull_d * p_i(d)),
+
+so only one number per domain, its pull, is looked for, by Newton steps.  Every step is
+one aggregation over the table; only sums per domain and pair of domains reach the driver.
+Where the least rate keeps the targets out of reach, the totals end as close to them as
+they can, and the remaining miss is logged.
 
 Tokens are the words of a text.  Null, empty and wordless texts have no tokens and
 keep rate 1 moved only by the domain shares.  Repeated rows and ids are documents of
@@ -17,6 +22,7 @@ their own; an empty table stays empty; columns named like a result are replaced.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +34,12 @@ from stormwatch.llm import sparse_linear
 from stormwatch.llm.batches import map_batches, slices, text_key, with_bytes
 from stormwatch.session import new_work_dir
 
-MOST_STEPS = 25
+MOST_STEPS = 60
 CLOSE_ENOUGH = 1e-3  # of the token budget
+# Weight of staying close to rate 1 against meeting the targets.
+STAY = 1e-5
+
+_log = logging.getLogger(__name__)
 
 
 def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: int, training_rows: int = 20_000) -> DataFrame:
@@ -79,15 +89,38 @@ def fit_rates(
     overlap = np.array(overlap, dtype=float).reshape(count, count)
     totals = overlap.sum(axis=1)
     budget = token_budget if token_budget is not None else float(np.max(totals / np.maximum(share, 1e-12), where=share > 0, initial=0.0))
-    scale, rate = np.linalg.pinv(overlap), F.lit(1.0)
+    least = F.lit(float(least_rate))
+    if not totals.any():
+        return members.withColumn("rate", F.greatest(least, F.lit(1.0)))
+    target, stay = share * budget, STAY * np.linalg.norm(overlap, 2)
+
+    def at(pull: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+        """Domain totals, and the slope, curvature and value of the convex function that the right pull minimises."""
+        free = F.lit(1.0) + _dot(p, pull)
+        rate = F.greatest(least, free)
+        moving = [F.when(free >= least, a * b).otherwise(0.0) for a in p for b in p]
+        sums = members.agg(*[F.sum(F.col("tokens") * x) for x in [*(rate * x for x in p), *moving, rate * (free - rate / 2)]]).first()
+        totals, curvature = np.array(sums[:count]), np.array(sums[count:-1]).reshape(count, count)
+        value = sums[-1] + stay / 2 * pull @ pull - target @ pull
+        return totals, totals + stay * pull - target, curvature + stay * np.eye(count), value
+
+    pull = np.zeros(count)
+    totals, slope, curvature, value = at(pull)
+    step = -np.linalg.solve(curvature, slope)
     for _ in range(MOST_STEPS):
-        miss = share * budget - totals
-        if np.abs(miss).max() <= CLOSE_ENOUGH * budget:
+        if np.abs(slope).max() <= CLOSE_ENOUGH / 2 * budget:
             break
-        rate = F.greatest(F.lit(float(least_rate)), rate + _dot(p, scale @ miss))
-        used = members.select("tokens", "posterior", rate.alias("rate"))
-        totals = np.array(used.agg(*[F.sum(F.col("rate") * F.col("tokens") * x) for x in p]).first(), dtype=float)
-    return members.withColumn("rate", rate)
+        tried = at(pull + step)
+        if tried[-1] <= value + 1e-4 * slope @ step:
+            pull = pull + step
+            totals, slope, curvature, value = tried
+            step = -np.linalg.solve(curvature, slope)
+        else:
+            step = step / 4
+    miss = np.abs(target - totals).max() / budget if budget else 0.0
+    if miss > CLOSE_ENOUGH:
+        _log.warning("Domain totals miss their targets by up to %.2g of the token budget", miss)
+    return members.withColumn("rate", F.greatest(least, F.lit(1.0) + _dot(p, pull)))
 
 
 def _dot(columns: list[Column], factors: np.ndarray) -> Column:

@@ -241,6 +241,14 @@ def test_rates_reach_the_targets(spark):
         assert budget is None or sum(totals) == pytest.approx(budget, rel=0.01)
 
 
+def test_rates_come_closest_to_targets_out_of_reach(spark, caplog):
+    members = spark.createDataFrame([(1000, [1.0, 0.0]), (1000, [0.2, 0.8])], "tokens long, posterior array<double>")
+    found = [r.rate for r in mixing.fit_rates(members, [0.1, 0.9], least_rate=1.0).orderBy(F.col("posterior")[1]).collect()]
+    # The second rate minimises (1 + 0.2 r - 1.2)**2 + (0.8 r - 10.8)**2, as the budget is 12,000.
+    assert found == pytest.approx([1.0, (0.2 * 0.2 + 0.8 * 10.8) / 0.68], abs=0.01)
+    assert "miss their targets" in caplog.text
+
+
 def test_page_blocks_match_a_plain_reading():
     page = "<article>" + "".join(f"<p>{_text(k, 10)}</p>" for k in range(5)) + "</article>"
     assert main_text.main_text(page).split("\n") == re.findall(r"<p>(.*?)</p>", page)
