@@ -32,6 +32,9 @@ from pyspark.sql import functions as F
 from stormwatch.llm.batches import map_batches
 from stormwatch.session import new_work_dir
 
+# About so many queries of one leaf are in memory at once.
+QUERIES_AT_ONCE = 4096
+
 
 @dataclass
 class Forest:
@@ -110,6 +113,23 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1).astype(np.float64)
 
 
+def meetings(visits: DataFrame, filed: DataFrame, parts: int, most: int = QUERIES_AT_ONCE) -> tuple[DataFrame, DataFrame]:
+    """Queries and stored vectors with leaf, part and block, the groups in which they meet.
+
+    ``visits`` has number, vector and the list ``leaves`` of each query, ``filed`` has leaf,
+    number and vector.  A leaf's vectors are split into ``parts`` and its queries into blocks
+    of about ``most``; each block meets each part once.
+    """
+    visits = visits.select(F.explode("leaves").alias("leaf"), "number", "vector")
+    blocks = F.broadcast(visits.groupBy("leaf").agg(F.ceil(F.count("*") / most).alias("blocks")))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
+    asked = visits.join(blocks, "leaf").select(
+        "leaf", every(F.lit(parts).cast("long")).alias("part"), F.pmod(F.xxhash64("number"), "blocks").alias("block"), "number", "vector"
+    )
+    stored = filed.join(blocks, "leaf").select("leaf", (F.col("number") % parts).alias("part"), every(F.col("blocks")).alias("block"), "number", "vector")
+    return asked, stored
+
+
 def nearest(
     vectors: DataFrame,
     queries: str,
@@ -127,7 +147,7 @@ def nearest(
 
     ``vectors`` has vec_id and embedding.  At most ``sample_rows`` vectors shape the forest;
     all are filed and searched.  In a larger table each leaf is kept in several parts of
-    about ``leaf_size`` vectors, so that no task holds more; raise ``sample_rows`` with the
+    about ``leaf_size`` vectors, and its queries come in blocks, so that no task holds more; raise ``sample_rows`` with the
     table to have more leaves instead.
     Returns query_id, rank (from 1), vec_id and score.
     """
@@ -163,30 +183,25 @@ def nearest(
     shaping = np.concatenate([_matrix(c) for c in sample["vector"].chunks])
     forest = spark.sparkContext.broadcast(grow(equally_long(shaping, sample["squared"].to_numpy()), trees, leaf_size))
 
-    def placed(batch: pa.RecordBatch, leaves: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
-        rows = pa.array(rows)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(leaves), batch.column("number").take(rows), batch.column("vector").take(rows)], names=["leaf", "number", "vector"]
-        )
-
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 leaves = forest.value.leaves(equally_long(_matrix(batch.column("vector")), batch.column("squared").to_numpy()))
-                leaves = leaves * parts + batch.column("number").to_numpy()[:, None] % parts
-                yield placed(batch, leaves.ravel(), np.repeat(np.arange(len(leaves)), leaves.shape[1]))
+                rows = pa.array(np.repeat(np.arange(len(leaves)), leaves.shape[1]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(leaves.ravel()), batch.column("number").take(rows), batch.column("vector").take(rows)], names=["leaf", "number", "vector"]
+                )
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 points = np.column_stack((_matrix(batch.column("vector")), np.zeros(batch.num_rows)))
                 points /= np.linalg.norm(points, axis=1, keepdims=True)
-                found = [forest.value.search(p, search_leaves) for p in points]
-                rows = np.repeat(np.arange(len(found)), [len(f) * parts for f in found])
-                yield placed(batch, (np.concatenate(found)[:, None] * parts + np.arange(parts)).ravel(), rows)
+                found = pa.array([forest.value.search(p, search_leaves) for p in points], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([found, batch.column("number"), batch.column("vector")], names=["leaves", "number", "vector"])
 
     def meet(leaf: tuple, asked: pa.Table, filed: pa.Table) -> pa.Table:
-        """The best k + 1 vectors of one leaf for each query that visits it."""
+        """The best k + 1 vectors of one part of a leaf for each query of a block that visits it."""
         out = []
         if asked.num_rows and filed.num_rows:
             stored = filed["vector"].combine_chunks().flatten().to_numpy().reshape(-1, width)
@@ -205,8 +220,11 @@ def nearest(
     asking = spark.read.parquet(folder)
     asked = distinct.join(asking, "number", "left_semi").select("number", "vector")
     filed = map_batches(distinct.select("number", "vector", "squared"), file, "leaf long, number long, vector array<double>")
-    visits = map_batches(asked, ask, "leaf long, number long, vector array<double>")
-    pairs = visits.groupBy("leaf").cogroup(filed.groupBy("leaf")).applyInArrow(meet, "asking long, number long").distinct()
+    visits = map_batches(asked, ask, "leaves array<long>, number long, vector array<double>")
+    visits.write.parquet(folder := new_work_dir(spark, "visits"))
+    visits, filed = meetings(spark.read.parquet(folder), filed, parts)
+    group = ["leaf", "part", "block"]
+    pairs = visits.groupBy(*group).cogroup(filed.groupBy(*group)).applyInArrow(meet, "asking long, number long").distinct()
 
     scored = (
         pairs.join(distinct.select("number", "ids", F.col("vector").alias("b")), "number")

@@ -200,6 +200,15 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * 5 * 20
 
 
+def test_queries_of_a_crowded_leaf_come_in_blocks(spark):
+    visits = spark.createDataFrame([([1, 2] if q < 10 else [1], q, [1.0]) for q in range(400)], "leaves array<long>, number long, vector array<double>")
+    filed = spark.createDataFrame([(leaf, v, [1.0]) for leaf in (1, 2, 3) for v in range(6)], "leaf long, number long, vector array<double>")
+    asked, stored = neighbours.meetings(visits, filed, parts=2, most=50)
+    assert asked.groupBy("leaf", "part", "block").count().agg(F.max("count")).first()[0] < 100
+    met = asked.withColumnRenamed("number", "asking").join(stored, ["leaf", "part", "block"]).select("leaf", "asking", "number").collect()
+    assert sorted(map(tuple, met)) == sorted((leaf, q, v) for leaf, count in ((1, 400), (2, 10)) for q in range(count) for v in range(6))
+
+
 def test_languages_of_unseen_texts(spark):
     words = {"aa": "ka ko ki kaka koki".split(), "bb": "zul zel zil zulzel zilzul".split()}
     random = np.random.default_rng(1)
