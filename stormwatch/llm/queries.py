@@ -11,7 +11,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormwatch.llm import exact_dedup, language, main_text, mixing, neighbours, packing, repeats, simhash, token_files, toxicity
+from stormwatch.llm import (
+    exact_dedup, fill_in_middle, language, long_repeats, main_text, mixing, neighbours, packing, repeats, simhash, token_files, toxicity, whitening,
+)
 from stormwatch.llm.tokens import tokenizer_file
 from stormwatch.session import new_work_dir
 
@@ -83,3 +85,18 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every web page."""
     return main_text.extract_main_text(_table(spark, sf_dir, "pages"))
+
+
+def rearranged_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document arranged for fill-in-the-middle training, checked by restoring its text."""
+    return fill_in_middle.check_pieces(fill_in_middle.output_pieces(_table(spark, sf_dir, "documents")))
+
+
+def long_repeats_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the bytes of 200-byte strings that also stand elsewhere."""
+    return long_repeats.remove_long_repeats(_table(spark, sf_dir, "documents")).drop("kept")
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All embeddings on their 32 leading principal components, each with variance one."""
+    return whitening.whiten(_table(spark, sf_dir, "embeddings"))
