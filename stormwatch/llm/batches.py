@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
+import time
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Bytes of text a task works on at once; a longer text is taken alone.
@@ -49,6 +51,18 @@ def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
     return rows.mapInArrow(function, schema)
 
 
+def release_finished(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files and broadcasts of finished steps.
+
+    It deletes them once the driver's JVM has collected the plans that made them, which on
+    a driver with free memory may be long after the disks of the executors are full.
+    """
+    gc.collect()
+    for _ in range(2):  # what the first collection frees still holds the last step's plan
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.3)
+
+
 def text_key(column: str = "text") -> Column:
     """A 64-bit key that tells rows with one doc_id but different texts apart."""
     return F.xxhash64(F.col(column))

@@ -13,9 +13,9 @@ its own bytes choose.
    with a unique rank are dropped, since no string filed there can repeat.  It ends when
    the ranked bytes reach past what every string of ``length`` bytes is sure to hold.
 3. All strings filed under one position make up a block.  A block that occurs twice is
-   repeated as a whole, which settles the inside of every long repeat.  Only where blocks of
-   one rank differ, at the ends of repeats, are single strings compared, once per distinct
-   block.
+   repeated as a whole, which settles the inside of every long repeat.  Only where blocks
+   share the bytes that all their strings hold but differ around them, at the ends of
+   repeats, are single strings compared, once per distinct block.
 
 Positions are joined and counted in Spark, so a passage that very many documents share is
 counted before it is shuffled, and joins on it can be split.  Strings are compared by 64-bit
@@ -38,7 +38,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormwatch.llm.batches import map_batches, mixed, slices, text_bytes
+from stormwatch.llm.batches import map_batches, mixed, release_finished, slices, text_bytes
 from stormwatch.session import new_work_dir
 
 SPAN = 64   # one position is chosen of every so many neighbours; a power of two
@@ -94,14 +94,18 @@ def _found(batch: pa.RecordBatch) -> tuple[np.ndarray, list[np.ndarray]]:
     return np.repeat(np.arange(batch.num_rows), sizes), [items.field(k).to_numpy(zero_copy_only=False) for k in range(items.type.num_fields)]
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` after writing them to the shared work folder, with the disk that making them took free again."""
+    rows.write.parquet(folder := new_work_dir(rows.sparkSession, name))
+    release_finished(rows.sparkSession)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def _reranked(rows: DataFrame, keys: list[str]) -> DataFrame:
     """row, place and rank of the positions whose ``keys`` occur again, ranked by them."""
-    spark = rows.sparkSession
     repeated = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("times")).where("times > 1")
-    repeated.orderBy(*keys).select(*keys, F.monotonically_increasing_id().alias("new_rank")).write.parquet(folder := new_work_dir(spark, "ranks"))
-    ranks = spark.read.parquet(folder)
-    rows.join(ranks, keys).select("row", "place", F.col("new_rank").alias("rank")).write.parquet(folder := new_work_dir(spark, "ranked-positions"))
-    return spark.read.parquet(folder)
+    ranks = _stored(repeated.orderBy(*keys).select(*keys, F.monotonically_increasing_id().alias("new_rank")), "ranks")
+    return _stored(rows.join(ranks, keys).select("row", "place", F.col("new_rank").alias("rank")), "ranked-positions")
 
 
 def repeated_positions(texts: DataFrame, length: int) -> DataFrame:
@@ -118,7 +122,7 @@ def repeated_positions(texts: DataFrame, length: int) -> DataFrame:
                 [batch.column("row").take(pa.array(text)), pa.array((here - chosen.first[text]).astype(np.int32)), pa.array(names)], names=["row", "place", "name"]
             )
 
-    ranked = _reranked(map_batches(texts, name, "row long, place int, name long"), ["name"])
+    ranked = _reranked(_stored(map_batches(texts, name, "row long, place int, name long"), "positions"), ["name"])
     # Every string holds a stretch of so many bytes from the position that it is filed under.
     sure = (length - 2 * SPAN - GRAM + 1) // SPAN + 1
     offset = 1
@@ -138,22 +142,22 @@ def remove_long_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     ranked = repeated_positions(texts, length)
 
     def with_lists(items: DataFrame, how: str, *fields: str) -> DataFrame:
-        """The texts, shuffled once for all of these joins, with their items in ``found``."""
+        """The texts with their items in ``found``."""
         return texts.join(items.groupBy("row").agg(F.collect_list(F.struct(*fields)).alias("found")), "row", how)
 
     def name_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "data"):
             data, starts = text_bytes(batch.column("data"))
             chosen = choose_positions(data, starts, length)
-            text, (place, rank) = _found(batch)
+            text, (place,) = _found(batch)
             position = chosen.first[text] + place
             filed = chosen.size[position] > 0
-            text, rank, position = text[filed], rank[filed], position[filed]
-            begin, size = chosen.begin[position], chosen.size[position]
+            text, position = text[filed], position[filed]
+            begin, size, at = chosen.begin[position], chosen.size[position], chosen.at[position]
             yield pa.RecordBatch.from_arrays([
-                pa.array(rank), pa.array(_hashes(data, begin, begin + size + length - 1)), batch.column("row").take(pa.array(text)),
+                pa.array(_hashes(data, at, at + length - SPAN + 1)), pa.array(_hashes(data, begin, begin + size + length - 1)), batch.column("row").take(pa.array(text)),
                 pa.array((begin - starts[text]).astype(np.int32)), pa.array(size.astype(np.int32)),
-            ], names=["rank", "block", "row", "begin", "size"])
+            ], names=["core", "block", "row", "begin", "size"])
 
     def name_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "data"):
@@ -167,12 +171,13 @@ def remove_long_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                 pa.array(at.astype(np.int32)), pa.array(settled[each].astype(bool)),
             ], names=["string", "row", "begin", "settled"])
 
-    blocks = map_batches(with_lists(ranked, "inner", "place", "rank"), name_blocks, "rank long, block long, row long, begin int, size int")
-    distinct = blocks.groupBy("rank", "block").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("row", "begin", "size")).alias("first"))
-    whole = blocks.join(distinct.where("times > 1").select("rank", "block"), ["rank", "block"]).select("row", "begin", "size")
-    differing = distinct.groupBy("rank").agg(F.count(F.lit(1)).alias("blocks")).where("blocks > 1")
-    compared = distinct.join(differing, "rank").select("first.*", (F.col("times") > 1).alias("settled"))
-    strings = map_batches(with_lists(compared, "inner", "begin", "size", "settled"), name_strings, "string long, row long, begin int, settled boolean")
+    blocks = _stored(map_batches(with_lists(ranked, "inner", "place"), name_blocks, "core long, block long, row long, begin int, size int"), "blocks")
+    distinct = blocks.groupBy("core", "block").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("row", "begin", "size")).alias("first"))
+    whole = blocks.join(distinct.where("times > 1").select("core", "block"), ["core", "block"]).select("row", "begin", "size")
+    differing = distinct.groupBy("core").agg(F.count(F.lit(1)).alias("blocks")).where("blocks > 1")
+    compared = distinct.join(differing, "core").select("first.*", (F.col("times") > 1).alias("settled"))
+    compared = with_lists(compared, "inner", "begin", "size", "settled")
+    strings = _stored(map_batches(compared, name_strings, "string long, row long, begin int, settled boolean"), "strings")
     again = strings.groupBy("string").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("string")
     single = strings.where("NOT settled").join(again, "string").select("row", "begin", F.lit(1).alias("size"))
 
@@ -195,4 +200,5 @@ def remove_long_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
             ], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
-    return map_batches(with_lists(whole.unionByName(single), "left", "begin", "size"), clean, schema)
+    repeated = _stored(whole.unionByName(single), "repeated-strings")
+    return map_batches(with_lists(repeated, "left", "begin", "size"), clean, schema)
