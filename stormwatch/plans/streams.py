@@ -10,14 +10,15 @@ timed trigger gives the long-running service.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormwatch.schemas import HOURLY_COLUMNS, IMPACT_COLUMNS
+from stormwatch.schemas import HOURLY_COLUMNS, IMPACT_COLUMNS, LEGACY_FIELD_NAMES
 from stormwatch.session import new_work_dir
 from stormwatch.sources.records import read_records
-from stormwatch.sources.tables import ParquetTable, read_events_table, table_exists
+from stormwatch.sources.tables import ParquetTable, VersionedTable, read_events_table, read_table, table_exists
 from stormwatch.streaming import monitor as mon
 
 
@@ -71,19 +72,39 @@ def hourly_impact_append_mode(spark: SparkSession, data_dir: str, work_dir: str
     return _impact_log(spark, data_dir, "append", work_dir)
 
 
-def monitor_alarms(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                   now: dt.datetime | None = None) -> DataFrame:
-    """Run the monitor (events table + hourly snapshot) over the topic; return the hourly table."""
-    work = work_dir or new_work_dir(spark, "monitor")
+def _run_monitor(spark: SparkSession, topic: DataFrame, work: str, now: dt.datetime | None, names: Mapping[str, str]) -> DataFrame:
+    """Drain ``topic`` into the tables below ``work`` and return the hourly one, under its own column names."""
+    hourly = VersionedTable(f"{work}/hourly", names)
     targets = mon.MonitorTargets(
-        events=ParquetTable(f"{work}/events"),
-        hourly=ParquetTable(f"{work}/hourly"),
+        events=ParquetTable(f"{work}/events", names),
+        hourly=hourly,
         rejected_records=ParquetTable(f"{work}/rejected_records"),
         rejected_groups=ParquetTable(f"{work}/rejected_groups"),
         checkpoints=f"{work}/checkpoints",
     )
-    mon.run_until_done(mon.run_monitor(_topic(spark, data_dir), targets, every=None, now=now))
-    return _written(spark, f"{work}/hourly", f"{_IMPACT_SCHEMA}, updated_at timestamp").select(*HOURLY_COLUMNS)
+    mon.run_until_done(mon.run_monitor(topic, targets, every=None, now=now, field_names=names))
+    if table_exists(spark, hourly):
+        rows = read_table(spark, hourly)
+    else:
+        rows = spark.createDataFrame([], f"{_IMPACT_SCHEMA}, updated_at timestamp")
+    return rows.select(*HOURLY_COLUMNS).withColumnsRenamed(dict(names))
+
+
+def monitor_alarms(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                   now: dt.datetime | None = None) -> DataFrame:
+    """Run the monitor (events table + hourly snapshot) over the topic; return the hourly table."""
+    return _run_monitor(spark, _topic(spark, data_dir), work_dir or new_work_dir(spark, "monitor"), now, {})
+
+
+def monitor_existing_topic(spark: SparkSession, topic: str, work_dir: str | None = None, now: dt.datetime | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the monitor on a topic and tables that already use the Portuguese field names.
+
+    ``topic`` is a folder of record files.  Running it again on the same ``work_dir``
+    resumes behind the records already taken.  Returns the hourly table as it is stored.
+    """
+    raw = read_records(spark, topic, stream=True, max_files_per_trigger=max_files_per_trigger)
+    return _run_monitor(spark, raw, work_dir or new_work_dir(spark, "monitor-existing"), now, LEGACY_FIELD_NAMES)
 
 
 def console_alarm_monitor(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

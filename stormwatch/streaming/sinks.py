@@ -17,7 +17,9 @@ from stormwatch.sources.tables import (
     Target,
     append_new,
     append_rows,
+    drop_version,
     for_database,
+    merge_rows,
     read_events_table,
     replace_rows,
     table_exists,
@@ -77,12 +79,18 @@ class SnapshotWriter:
     Use with complete output mode only: every batch then carries the full
     aggregate, so replacing is both correct and replay-safe.  Groups that the
     hourly contract rejects are written, with their rules, to ``rejects``.
+
+    Of a versioned table the last ``KEPT_VERSIONS`` stay for those who still read them;
+    older ones that this writer made are deleted.
     """
 
+    KEPT_VERSIONS = 3
+
     def __init__(self, hourly: Target, rejects: Target | None = None, now: dt.datetime | None = None):
         self.hourly = hourly
         self.rejects = rejects
         self.now = now
+        self.versions: list[str] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -91,7 +99,11 @@ class SnapshotWriter:
                 return
             checked = check_contract(batch, HOURLY_CONTRACT)
             good = checked.filter(passes()).select(*IMPACT_COLUMNS).withColumn("updated_at", audit_time(self.now))
-            replace_rows(good, self.hourly)
+            version = replace_rows(good, self.hourly)
+            if version:
+                self.versions.append(version)
+                while len(self.versions) > self.KEPT_VERSIONS:
+                    drop_version(batch.sparkSession, self.hourly, self.versions.pop(0))
             if isinstance(self.rejects, ParquetTable):
                 replace_rows(checked.filter(~passes()), self.rejects)
             elif self.rejects is not None:
@@ -134,13 +146,13 @@ class NewEventsWriter:
     """Append the alarms whose earliest record a micro-batch brings (see ``first_arrivals``).
 
     An id whose earlier record arrives in a later batch is written again; reading the
-    table (``read_events_table``) keeps the row of the latest batch.  A database keeps
-    the row it took first.
+    table (``read_events_table``) keeps the row of the latest batch, and a database
+    replaces the row it has.
 
     Parquet targets are partitioned by event date and batch id; a batch's
     partitions are replaced if it runs again, so a replayed batch writes no
-    row twice; database targets take
-    appends of ids they do not hold yet.  An empty batch writes nothing.
+    row twice; database targets merge
+    each batch by alarm id.  An empty batch writes nothing.
     """
 
     def __init__(self, events: Target, now: dt.datetime | None = None):
@@ -161,7 +173,7 @@ class NewEventsWriter:
                 laid_out = rows.withColumns({"event_date": F.to_date("event_time"), "batch_id": F.lit(batch_id)})
                 append_rows(laid_out, self.events, partition_by=["event_date", "batch_id"])
             else:
-                append_new(rows, self.events, ["alarm_id"])
+                merge_rows(rows, self.events, "alarm_id")
         finally:
             batch.unpersist()
 
