@@ -4,7 +4,7 @@ Each tree halves a bounded sample of the vectors again and again at the median o
 random direction, that between two of them.  The forest is sent to all tasks and files every vector under one
 leaf per tree.  A query walks all trees through one shared priority queue, nearest
 split first, until it has collected enough leaves; queries and vectors then meet leaf
-by leaf, and the candidates are ranked by their exact inner product.
+by leaf, each query keeps its best candidates, and these are ranked by their exact inner product.
 
 Equal vectors are searched once.  Of each distinct vector only as many ids are kept as
 an answer can hold, smallest first, so a vector that a third of the rows share costs no
@@ -32,8 +32,11 @@ from pyspark.sql import functions as F
 from stormwatch.llm.batches import map_batches
 from stormwatch.session import new_work_dir
 
-# About so many queries of one leaf are in memory at once.
+# About so many queries of one leaf, and so many of its vectors, are in memory at once.
 QUERIES_AT_ONCE = 4096
+VECTORS_AT_ONCE = 16384
+# Scores computed in another order differ by less than this share of the largest.
+ROUNDING = 1e-12
 
 
 @dataclass
@@ -146,9 +149,9 @@ def nearest(
     need fewer leaves.
 
     ``vectors`` has vec_id and embedding.  At most ``sample_rows`` vectors shape the forest;
-    all are filed and searched.  In a larger table each leaf is kept in several parts of
-    about ``leaf_size`` vectors, and its queries come in blocks, so that no task holds more; raise ``sample_rows`` with the
-    table to have more leaves instead.
+    all are filed and searched.  In a much larger table each leaf is kept in several parts of
+    about ``VECTORS_AT_ONCE`` vectors, and its queries come in blocks, so that no task holds more; raise
+    ``sample_rows`` with the table to have more leaves instead.
     Returns query_id, rank (from 1), vec_id and score.
     """
     spark = vectors.sparkSession
@@ -172,7 +175,8 @@ def nearest(
     distinct.write.parquet(folder := new_work_dir(spark, "distinct-vectors"))
     distinct = spark.read.parquet(folder)
     longest, count = distinct.agg(F.max("squared"), F.count("*")).first()
-    parts = -(-count // sample_rows)
+    parts = -(-count * leaf_size // (sample_rows * VECTORS_AT_ONCE))
+    margin = ROUNDING * longest
 
     sample = distinct.orderBy("key").limit(sample_rows).select("vector", "squared").toArrow().combine_chunks()
     width = usual.width
@@ -211,9 +215,9 @@ def nearest(
                 scores = points @ stored.T
                 # Equal scores at the border stay in, so that ties can go to the smaller id.
                 border = np.partition(scores, -min(k + 1, len(stored)), axis=1)[:, -min(k + 1, len(stored))]
-                row, column = np.nonzero(scores >= border[:, None] - 1e-12)
-                out.append(pa.table({"asking": part["number"].take(pa.array(row)), "number": filed["number"].take(pa.array(column))}))
-        return pa.concat_tables(out) if out else pa.table({"asking": pa.array([], pa.int64()), "number": pa.array([], pa.int64())})
+                row, column = np.nonzero(scores >= border[:, None] - margin)
+                out.append(pa.table({"asking": part["number"].take(pa.array(row)), "number": filed["number"].take(pa.array(column)), "near": scores[row, column]}))
+        return pa.concat_tables(out) if out else pa.table({"asking": pa.array([], pa.int64()), "number": pa.array([], pa.int64()), "near": pa.array([], pa.float64())})
 
     asking = sound.where("asks").select("vec_id", "key").distinct().join(distinct.select("key", "number"), "key").drop("key")
     asking.write.parquet(folder := new_work_dir(spark, "queries"))
@@ -224,7 +228,14 @@ def nearest(
     visits.write.parquet(folder := new_work_dir(spark, "visits"))
     visits, filed = meetings(spark.read.parquet(folder), filed, parts)
     group = ["leaf", "part", "block"]
-    pairs = visits.groupBy(*group).cogroup(filed.groupBy(*group)).applyInArrow(meet, "asking long, number long").distinct()
+    met = visits.groupBy(*group).cogroup(filed.groupBy(*group)).applyInArrow(meet, "asking long, number long, near double")
+    met.groupBy("asking", "number").agg(F.max("near").alias("near")).write.parquet(folder := new_work_dir(spark, "candidates"))
+    candidates = spark.read.parquet(folder)
+    # Only the best k + 1 of each query, and what ties with the last of them, can be answers.
+    falling = Window.partitionBy("asking").orderBy(F.desc("near"))
+    borders = candidates.withColumn("place", F.row_number().over(falling)).where(F.col("place") <= k + 1).groupBy("asking").agg(F.min("near").alias("border"))
+    good_enough = (candidates.asking == F.col("query")) & (candidates.near >= F.col("border") - 2 * margin)
+    pairs = candidates.join(borders.withColumnRenamed("asking", "query"), good_enough).select("asking", "number")
 
     scored = (
         pairs.join(distinct.select("number", "ids", F.col("vector").alias("b")), "number")
