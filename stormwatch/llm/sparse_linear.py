@@ -70,7 +70,7 @@ def sample(docs: DataFrame, labels: DataFrame, rows: int, stems: Sequence[int] =
             )
 
     # The sample has at most ``rows`` ids, so sending it to every task is safe.
-    labelled = docs.join(F.broadcast(chosen), "doc_id")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     found = map_batches(with_bytes(labelled, "label"), words, "label int, words array<int>").toArrow()
     # Near copies would count one text many times; of those with the same signature one stays.
     texts = {}
