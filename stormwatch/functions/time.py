@@ -8,6 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?\z"
+
+
 def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -25,9 +28,10 @@ def hourly_timestamp(date_c: Column | str, hour_c: Column | str) -> Column:
 def parse_iso_timestamp(c: Column | str) -> Column:
     """ISO-8601 text to an instant: zoned text is converted, zone-less text is UTC.
 
-    Text without a full date gives NULL; a bare time would mean today's.
+    The whole text has to be a date, or a date and time with two-digit fields and ``Z``, a
+    numeric offset or no zone; anything else gives NULL.
     """
-    return F.when(_c(c).rlike(r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"), F.try_to_timestamp(_c(c)))
+    return F.when(_c(c).rlike(_ISO_TIME), F.try_to_timestamp(_c(c)))
 
 
 def estimated_end(start_c: Column | str, minutes_c: Column | str) -> Column:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +15,8 @@ from stormwatch.schemas import ALARM_WIRE_FIELDS
 
 POWER_LOSS = "POWER_LOSS"
 _CORRUPT = "_corrupt_record"
+# Whole strings and signs up to the next number outside a string, and that number.
+_UP_TO_NUMBER = r'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def _wire_names(field_names: Mapping[str, str] | None) -> dict[str, str]:
@@ -31,10 +32,18 @@ def alarm_message_schema(field_names: Mapping[str, str] | None = None) -> T.Stru
 
 
 def _as_written(value: Column, name: str) -> Column:
-    """Text of a field; a JSON number with a fraction or exponent keeps its digits (1.50 stays 1.50)."""
-    number = F.regexp_extract("_text", rf'"{re.escape(name)}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    reshaped = value.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$") & value.rlike("[.eE]") & (number != "")
-    return F.when(reshaped, number).otherwise(value)
+    """Text of a top-level field, where a JSON number keeps its digits (1.50 stays 1.50).
+
+    The parser gives numbers with a fraction or exponent, and -0, in its own spelling; such
+    rows are parsed once more with every number outside a string put in quotes.
+    """
+    respelled = value.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$") & (value.rlike("[.eE]") | (value == "0"))
+    quoted = F.regexp_replace("_text", _UP_TO_NUMBER, '$1"$2"')
+    return F.when(respelled, F.from_json(quoted, _one_text(name))[name]).otherwise(value)
+
+
+def _one_text(name: str) -> T.StructType:
+    return T.StructType([T.StructField(name, T.StringType())])
 
 
 def decode_alarms(
@@ -72,7 +81,8 @@ def decode_alarms(
     m = F.col("_m")
     # Quoted "NaN" and "Infinity" are text, but the parser takes them for numbers.
     special = F.isnan(m[names["rain_mm"]]) | (F.abs(m[names["rain_mm"]]) == float("inf"))
-    rain_is_text = F.coalesce(special & F.col("_text").rlike(f'"{re.escape(names["rain_mm"])}"\\s*:\\s*"'), F.lit(False))
+    as_text = F.from_json("_text", _one_text(names["rain_mm"]), {"allowNonNumericNumbers": "false"})[names["rain_mm"]]
+    rain_is_text = F.coalesce(special, F.lit(False)) & as_text.isNotNull()
     rain = F.when(~rain_is_text, m[names["rain_mm"]])
     published = m[names["published_at"]]
     decoded = staged.select(

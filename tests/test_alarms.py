@@ -3,8 +3,10 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
+from stormwatch.functions.time import parse_iso_timestamp
 from stormwatch.functions import estimated_end
 from stormwatch.operators import quality
 from stormwatch.operators.alarms import decode_alarms, dedupe_records, encode_alarms
@@ -138,3 +140,26 @@ def test_merge_keeps_stored_rows_and_first_arrival(spark):
     assert rows["b"].station_id == "s3" and rows["b"].inserted_at == now
     again = merge_events(merged, incoming, F.lit(now).cast("timestamp"))
     assert again.count() == 2 and merged.columns == EVENTS_COLUMNS
+
+
+@pytest.mark.parametrize("value, station, rain, malformed", [
+    # Made-up messages whose nested fields carry the names of top-level ones.
+    ('{"meta":{"station_id": 7.25},"station_id":"1.50"}', "1.50", None, False),
+    ('{"meta":{"station_id": 7.25},"station_id":1.50}', "1.50", None, False),
+    ('{"note":"\\"station_id\\": 9.90 \\\\","station_id":-0}', "-0", None, False),
+    ('{"station_id":1e3,"rain_mm":2.5}', "1e3", 2.5, False),
+    ('{"station_id":"0","rain_mm":NaN,"meta":{"rain_mm":"NaN"}}', "0", None, False),
+    ('{"station_id":"0","rain_mm":"NaN"}', "0", None, True),
+    ('{"station_id":120}', "120", None, False),
+])
+def test_only_top_level_values_count(spark, value, station, rain, malformed):
+    records = spark.createDataFrame([(0, 0, None, value.encode())], "topic_partition int, record_offset long, msg_key binary, msg_value binary")
+    row = decode_alarms(records).first()
+    assert (row.station_id, row.rain_mm, row.malformed) == (station, rain, malformed)
+
+
+def test_times_that_are_not_iso_give_null(spark):
+    bad = ["2026-2-1 3:4:5", "2026-02-21T10:00:00 America/Sao_Paulo", "2026-02-21T10:00:00Z\n", " 2026-02-21", "10:00", "2026-02-21T10", "2026-13-01"]
+    good = ["2026-02-21T10:00:00.123456Z", "2026-02-21T07:00:00-03:00", "2026-02-21 10:00:00", "2026-02-21T10:00"]
+    rows = spark.createDataFrame([(t,) for t in bad + good], "t string").select(parse_iso_timestamp("t")).collect()
+    assert [r[0] is None for r in rows] == [True] * len(bad) + [False] * len(good)
