@@ -24,6 +24,7 @@ from stormwatch.llm.batches import map_batches, slices
 
 BUCKETS = 1 << 15
 PIECE = 1 << 20       # characters of one text worked on at once
+TEXT_AT_ONCE = 1 << 19  # bytes of several texts; their n-grams take many times as much memory
 UNKNOWN = "und"
 
 _MULTIPLIERS = (np.uint32(0x9E3779B1), np.uint32(0x85EBCA77), np.uint32(0xC2B2AE3D))
@@ -92,7 +93,7 @@ def fit(labelled: DataFrame, training_rows: int = 1_000_000) -> LanguageModel:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, counts = NGrams(), np.zeros((len(languages), BUCKETS), dtype=np.int64)
         number = {name: k for k, name in enumerate(languages)}
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TEXT_AT_ONCE):
             hashes, source = grams.of(batch.column("text").to_pylist())
             owner = np.array([number[x] for x in batch.column("lang").to_pylist()])
             counts += np.bincount(owner[source] * BUCKETS + hashes, minlength=counts.size).reshape(counts.shape)
@@ -119,7 +120,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams = NGrams()
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TEXT_AT_ONCE):
             languages, scores = sent.value.predict(batch.column("text").to_pylist(), grams)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(languages, type=pa.string()), pa.array(scores)], names=[*names, "lang_pred", "score"]

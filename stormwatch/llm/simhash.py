@@ -83,7 +83,9 @@ def variants(prints: DataFrame) -> DataFrame:
 def links(prints: DataFrame) -> DataFrame:
     """Pairs (a, b) of distinct fingerprints that connect all at most two bits apart."""
     spark = prints.sparkSession
-    every = variants(prints)
+    # Few tasks read the small table of fingerprints, but 64 times as many rows leave it.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    every = variants(prints.repartition(tasks, "fingerprint"))
     shared = every.groupBy("variant").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     every.join(shared, "variant").write.parquet(folder := new_work_dir(spark, "variants"))
     met = spark.read.parquet(folder)

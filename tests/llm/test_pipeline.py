@@ -21,6 +21,19 @@ def test_stages_keep_columns_and_clean_documents(spark, work_dir):
     assert len(kept & {9, 10}) == 1 and len(kept & {4, 5}) == 1 and 7 in kept
 
 
+def test_stages_return_further_columns_unchanged(spark, work_dir):
+    names = ["label", "id", "key", "score", "digest", "copies", "others", "lang_pred", "stays", "a.b"]
+    rows = [(k, _text(k % 25), None if k % 2 else "en", *[f"{name}{k}" for name in names]) for k in range(30)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", *names])
+    spark.createDataFrame([(k, k % 2) for k in range(20)], "doc_id long, quality int").write.parquet(f"{work_dir}/labels.parquet")
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:4]):
+        stage(spark, docs, work_dir).write.parquet(f"{work_dir}/stage-{number}")
+        docs = spark.read.parquet(f"{work_dir}/stage-{number}")
+        found = docs.collect()
+        assert docs.columns == ["doc_id", "text", "lang", *names] and found
+        assert all(r[3 + k] == f"{name}{r.doc_id}" for r in found for k, name in enumerate(names))
+
+
 def test_an_empty_corpus_passes_through(spark, work_dir):
     spark.createDataFrame([], DOCS).write.parquet(f"{work_dir}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{work_dir}/labels.parquet")
