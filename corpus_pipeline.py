@@ -10,24 +10,45 @@ empty table passes through all stages.
 
 from __future__ import annotations
 
+import functools
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormwatch.llm import exact_dedup, language, mixing, packing, simhash
-from stormwatch.llm.batches import text_key
+from stormwatch.llm.batches import release_finished, text_key
 from stormwatch.llm.queries import QUALITY_WEIGHTS
 from stormwatch.llm.tokens import tokenizer_file
 from stormwatch.session import new_work_dir
 
 
+USED = ("doc_id", "text", "lang")
+
+
+def whole_rows(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let ``stage`` see only the columns it uses; all others return unchanged, whatever their names."""
+
+    @functools.wraps(stage)
+    def run_aside(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        release_finished(spark)
+        others = [c for c in docs.columns if c not in USED]
+        packed = docs.select(*USED, F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`").alias(f"c{k}") for k, c in enumerate(others)]).alias("others"))
+        found = stage(spark, packed, sf_dir)
+        return found.select(*[F.col(c) if c in USED else F.col(f"others.c{others.index(c)}").alias(c) for c in docs.columns])
+
+    return run_aside
+
+
+@whole_rows
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language and fill in missing language labels."""
     found = language.identify(docs, language.fit(docs)).where(F.col("lang_pred") != language.UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
+@whole_rows
 def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of all equal texts."""
     index = exact_dedup.DigestIndex(spark, f"digest_index_{uuid.uuid4().hex}", new_work_dir(spark, "digest-index"))
@@ -43,6 +64,7 @@ def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     return alone.unionByName(repeated)
 
 
+@whole_rows
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near-duplicates."""
     rows = simhash.near_duplicates(docs)
@@ -57,6 +79,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     return docs.join(dropped, docs.doc_id.eqNullSafe(F.col("id")) & (text_key() == F.col("key")), "left_anti")
 
 
+@whole_rows
 def mix_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents until good and poor texts have their shares of the tokens; none is dropped."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
