@@ -80,19 +80,31 @@ def variants(prints: DataFrame) -> DataFrame:
     ).alias("variant"))
 
 
-def links(prints: DataFrame) -> DataFrame:
-    """Pairs (a, b) of distinct fingerprints that connect all at most two bits apart."""
-    spark = prints.sparkSession
+def shared_variants(prints: DataFrame) -> DataFrame:
+    """fingerprint, variant and size of every variant that ``size`` > 1 fingerprints share.
+
+    Spark takes the 64 variants of a fingerprint for one small row and would send their table
+    whole through the driver, so a merge join is asked for.
+    """
     # Few tasks read the small table of fingerprints, but 64 times as many rows leave it.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     every = variants(prints.repartition(tasks, "fingerprint"))
     shared = every.groupBy("variant").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    every.join(shared, "variant").write.parquet(folder := new_work_dir(spark, "variants"))
+    return every.hint("merge").join(shared, "variant")
+
+
+def close_pairs(met: DataFrame) -> DataFrame:
+    """Pairs (a, b) at most two bits apart among the fingerprints under each variant."""
+    left, right = (met.select("variant", F.col("fingerprint").alias(name)) for name in "ab")
+    return left.join(right, "variant").where("a < b AND bit_count(a ^ b) <= 2").select("a", "b")
+
+
+def links(prints: DataFrame) -> DataFrame:
+    """Pairs (a, b) of distinct fingerprints that connect all at most two bits apart."""
+    spark = prints.sparkSession
+    shared_variants(prints).write.parquet(folder := new_work_dir(spark, "variants"))
     met = spark.read.parquet(folder)
-    few = met.where(F.col("size") <= COMPARED_PAIRWISE).drop("size")
-    pairs = few.withColumnRenamed("fingerprint", "a").join(few.withColumnRenamed("fingerprint", "b"), "variant").where(
-        "a < b AND bit_count(a ^ b) <= 2"
-    ).select("a", "b")
+    pairs = close_pairs(met.where(F.col("size") <= COMPARED_PAIRWISE))
     many = met.where(F.col("size") > COMPARED_PAIRWISE).select("fingerprint").distinct()
     near = many.select("fingerprint", F.explode(F.expr(
         "concat(array(fingerprint), transform(sequence(0, 63), k -> fingerprint ^ (1L << k)))"

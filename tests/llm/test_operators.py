@@ -129,6 +129,13 @@ def test_close_fingerprints_are_linked(spark):
     assert {p: found.get(p, p) for p in prints} == {p: top(p) for p in prints}
 
 
+def test_variants_of_fingerprints_are_not_sent_through_the_driver(spark):
+    prints = spark.range(50).selectExpr("xxhash64(id) AS fingerprint")
+    joined = simhash.shared_variants(prints.unionByName(prints.selectExpr("fingerprint ^ 1 AS fingerprint")))
+    assert {r.size for r in joined.collect()} == {2}
+    assert "Broadcast" not in joined._jdf.queryExecution().toString()
+
+
 def test_near_duplicates_of_odd_rows(docs):
     rows = {(r.doc_id, r.fingerprint): r.component_id for r in simhash.near_duplicates(docs).collect()}
     assert rows[(1, "0" * 16)] == rows[(2, "0" * 16)] == rows[(3, "0" * 16)] == 1
