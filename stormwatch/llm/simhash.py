@@ -94,9 +94,13 @@ def shared_variants(prints: DataFrame) -> DataFrame:
 
 
 def close_pairs(met: DataFrame) -> DataFrame:
-    """Pairs (a, b) at most two bits apart among the fingerprints under each variant."""
+    """Pairs (a, b) at most two bits apart among the fingerprints under each variant.
+
+    Stored variants repeat so much that their files are far smaller than their rows, hence
+    the merge join here too.
+    """
     left, right = (met.select("variant", F.col("fingerprint").alias(name)) for name in "ab")
-    return left.join(right, "variant").where("a < b AND bit_count(a ^ b) <= 2").select("a", "b")
+    return left.hint("merge").join(right, "variant").where("a < b AND bit_count(a ^ b) <= 2").select("a", "b")
 
 
 def links(prints: DataFrame) -> DataFrame:

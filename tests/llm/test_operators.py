@@ -133,7 +133,10 @@ def test_variants_of_fingerprints_are_not_sent_through_the_driver(spark):
     prints = spark.range(50).selectExpr("xxhash64(id) AS fingerprint")
     joined = simhash.shared_variants(prints.unionByName(prints.selectExpr("fingerprint ^ 1 AS fingerprint")))
     assert {r.size for r in joined.collect()} == {2}
-    assert "Broadcast" not in joined._jdf.queryExecution().toString()
+    pairs = simhash.close_pairs(joined)
+    assert pairs.distinct().count() == 50
+    for frame in (joined, pairs):
+        assert "Broadcast" not in frame._jdf.queryExecution().toString()
 
 
 def test_near_duplicates_of_odd_rows(docs):
