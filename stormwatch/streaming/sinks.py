@@ -128,7 +128,7 @@ class ChangeLogWriter:
 
 
 class ShowAndKeep:
-    """Print the first rows of each batch in a fixed order and keep the batch."""
+    """Print the first rows of each batch in a fixed order and, with a target, keep the batch."""
 
     def __init__(self, target: Target | None, order: list, rows: int = 20):
         self.target = target
@@ -137,9 +137,16 @@ class ShowAndKeep:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         print(f"-- batch {batch_id}")
-        batch.orderBy(*self.order).show(self.rows, truncate=False)
-        if self.target is not None and not batch.isEmpty():
-            replace_rows(batch, self.target)
+        if self.target is None:
+            batch.orderBy(*self.order).show(self.rows, truncate=False)
+            return
+        batch = batch.persist()
+        try:
+            batch.orderBy(*self.order).show(self.rows, truncate=False)
+            if not batch.isEmpty():
+                replace_rows(batch, self.target)
+        finally:
+            batch.unpersist()
 
 
 class NewEventsWriter:

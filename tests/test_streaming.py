@@ -143,13 +143,25 @@ def test_console_monitor_prints_alarms_and_sorted_aggregate(spark, late_topic, w
     queries = mon.run_console_monitor(raw, f"{work_dir}/ck", keep, every=None)
     mon.run_until_done(queries)
     out = capfd.readouterr().out
-    # the detail query prints from the JVM console sink; its progress shows every record
+    # the detail query's progress shows every record
     assert sum(p["numInputRows"] for p in queries[0].recentProgress) == 5
     assert "-- batch 0" in out and "affected_stations" in out
     kept = spark.read.parquet(keep.path).orderBy("window", "municipality", "state").collect()
     assert [(r.window.start.hour, r.alarm_count) for r in kept] == [(0, 2), (10, 3)]
 
 
+def test_console_events_bring_only_the_printed_alarms_to_the_driver(spark, work_dir, capfd):
+    recs = [(i, 0, b"s1", _message(100 + i, i).encode(), "alarms", BASE, 0) for i in range(40)]
+    spark.createDataFrame(recs, RECORD_SCHEMA).repartition(4).write.parquet(f"{work_dir}/topic")
+    raw = read_records(spark, f"{work_dir}/topic", stream=True)
+    query = mon.console_events(mon.decoded_stream(raw).drop("msg_value"), f"{work_dir}/ck", 10, None)
+    mon.run_until_done([query])
+    out = capfd.readouterr().out
+    assert [i for i in range(40) if f"id-{100 + i}" in out] == list(range(10))
+    # the console sink sends every row to the driver, whatever it prints
+    assert "Console" not in query.lastProgress["sink"]["description"]
+
+
 def test_first_arrival_state_across_batches_and_restart(spark, work_dir):
     folder = f"{work_dir}/topic"
     # id-0 arrives in the first file and again (a retry) in the third
