@@ -85,8 +85,7 @@ def decode_alarms(
     rain_is_text = F.coalesce(special, F.lit(False)) & as_text.isNotNull()
     rain = F.when(~rain_is_text, m[names["rain_mm"]])
     published = m[names["published_at"]]
-    decoded = staged.select(
-        *[F.col(k) for k in keep],
+    fields = F.struct(
         "station_key",
         *[_as_written(m[names[f]], names[f]).alias(f) for f in ("alarm_id", "station_id", "carrier", "municipality", "state", "alarm_type")],
         parse_iso_timestamp(m[names["event_time"]]).alias("event_time"),
@@ -95,6 +94,9 @@ def decode_alarms(
         (published if published_as_text else parse_iso_timestamp(published)).alias("published_at"),
         (F.col("_no_value") | m.isNull() | m[_CORRUPT].isNotNull() | rain_is_text).alias("malformed"),
     )
+    # Unpacked from a list of one, the fields are results that a filter on them can only read.
+    # Filters on plain columns would be moved below and parse the message again for every use.
+    decoded = staged.select(*[F.col(k) for k in keep], F.inline(F.array(fields)))
     out = [*keep, "station_key", "alarm_id", "station_id", "carrier", "municipality", "state",
            "alarm_type", "event_time", "rain_mm", "duration_min", "published_at", "estimated_end", "malformed"]
     return decoded.withColumn("estimated_end", estimated_end("event_time", "duration_min")).select(*out)

@@ -163,3 +163,11 @@ def test_times_that_are_not_iso_give_null(spark):
     good = ["2026-02-21T10:00:00.123456Z", "2026-02-21T07:00:00-03:00", "2026-02-21 10:00:00", "2026-02-21T10:00"]
     rows = spark.createDataFrame([(t,) for t in bad + good], "t string").select(parse_iso_timestamp("t")).collect()
     assert [r[0] is None for r in rows] == [True] * len(bad) + [False] * len(good)
+
+
+def test_filters_on_decoded_fields_do_not_parse_messages_again(spark):
+    decoded = decode_alarms(_records(spark, [_record(0, json.dumps(GOOD)), _record(1, "{}")]))
+    rejected = quality.rejected_alarms(decoded)
+    assert [r.record_offset for r in rejected.collect()] == [1]
+    filters = [line for line in rejected._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Filter " in line[:20]]
+    assert filters and not any("from_json" in line for line in filters)
