@@ -149,6 +149,16 @@ class ShowAndKeep:
             batch.unpersist()
 
 
+def by_date(rows: DataFrame) -> DataFrame:
+    """Bring a date's rows into an eighth of the tasks.
+
+    Otherwise every task would write a file for every date.  More than one task per date keeps
+    the work spread on days with most of the alarms.
+    """
+    shares = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 8)
+    return rows.repartition("event_date", F.pmod(F.xxhash64("alarm_id"), F.lit(shares)))
+
+
 class NewEventsWriter:
     """Append the alarms whose earliest record a micro-batch brings (see ``first_arrivals``).
 
@@ -178,7 +188,7 @@ class NewEventsWriter:
             if isinstance(self.events, ParquetTable):
                 # by event date, so time-ranged reads prune; by batch, so a replay replaces its own rows
                 laid_out = rows.withColumns({"event_date": F.to_date("event_time"), "batch_id": F.lit(batch_id)})
-                append_rows(laid_out, self.events, partition_by=["event_date", "batch_id"])
+                append_rows(by_date(laid_out), self.events, partition_by=["event_date", "batch_id"])
             else:
                 merge_rows(rows, self.events, "alarm_id")
         finally:

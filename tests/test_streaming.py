@@ -208,3 +208,15 @@ def test_new_events_writer_replay(spark, work_dir):
     writer(rows, 7)
     table = read_events_table(spark, events).collect()
     assert [r.alarm_id for r in table] == ["a"]   # 'b' was seen in an earlier batch
+
+
+def test_events_of_a_date_are_gathered_before_they_are_written(spark, work_dir):
+    recs = [(i, 0, b"s1", _message(i, i).encode(), "alarms", BASE, 0) for i in range(64)]
+    spark.createDataFrame(recs, RECORD_SCHEMA).write.parquet(f"{work_dir}/topic")
+    events = ParquetTable(f"{work_dir}/events")
+    raw = read_records(spark, f"{work_dir}/topic", stream=True)
+    mon.run_until_done([mon.append_events(mon.decoded_stream(raw), events, f"{work_dir}/ck", None)])
+    assert read_events_table(spark, events).count() == 64
+    dates = [d for d in os.listdir(events.path) if d.startswith("event_date=")]
+    files = [f for _, _, names in os.walk(events.path) for f in names if f.endswith(".parquet")]
+    assert len(files) <= len(dates) * max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 8)
