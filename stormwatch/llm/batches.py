@@ -5,6 +5,7 @@ from __future__ import annotations
 import gc
 import tempfile
 import time
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -14,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormwatch.llm.tokens import text_encoder
+
 # Bytes of text a task works on at once; a longer text is taken alone.
 SLICE_BYTES = 2 << 20
 
@@ -35,10 +38,23 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 _shipped: set[str] = set()
+_last_step = ""
+
+
+def _begin_step(step: str) -> None:
+    """Forget the words that this worker process remembers from another step."""
+    global _last_step
+    if step != _last_step:
+        text_encoder.cache_clear()
+        _last_step = step
 
 
 def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """``rows.mapInArrow(function, schema)`` after sending this package to the executors once."""
+    """``rows.mapInArrow(function, schema)`` after sending this package to the executors once.
+
+    Spark keeps worker processes for later steps, so each task gives back the memory that it no
+    longer needs.
+    """
     context = rows.sparkSession.sparkContext
     if context.applicationId not in _shipped:
         package = Path(__file__).parents[1]
@@ -48,7 +64,16 @@ def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
                 out.write(source, source.relative_to(package.parent))
         context.addPyFile(str(archive))
         _shipped.add(context.applicationId)
-    return rows.mapInArrow(function, schema)
+    step = uuid.uuid4().hex
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _begin_step(step)
+        try:
+            yield from function(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def release_finished(spark: SparkSession) -> None:

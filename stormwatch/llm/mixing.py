@@ -61,7 +61,7 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: int, training
     sent = docs.sparkSession.sparkContext.broadcast(weights)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "data"):
+        for batch in slices(batches, "data", sparse_linear.TEXT_AT_ONCE):
             scores, sizes = sparse_linear.scores(sent.value, batch.column("data"))
             flat = pa.array(shares(scores).T.ravel())
             bounds = pa.array(np.arange(0, len(flat) + 1, domains, dtype=np.int32))

@@ -14,6 +14,7 @@ from stormwatch.llm.batches import (
 )
 
 BUCKETS = 1 << 20
+TEXT_AT_ONCE = 1 << 19   # bytes of text worked on at once; their words take many times as much memory
 TEXTS_AT_ONCE = 1000     # texts of the sample screened together
 LEAST_DOCUMENTS = 5      # a word counts if it occurs in so many texts of the sample
 LEAST_EVIDENCE = 36.0    # and if the squared score-test statistic of its weight reaches this
@@ -61,7 +62,7 @@ def sample(docs: DataFrame, labels: DataFrame, rows: int, stems: Sequence[int] =
     )
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "data"):
+        for batch in slices(batches, "data", TEXT_AT_ONCE):
             buckets, owner, _ = distinct_words(batch.column("data"), stems)
             bounds = np.searchsorted(owner, np.arange(batch.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(

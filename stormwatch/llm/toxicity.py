@@ -79,7 +79,7 @@ def grade_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
-        for batch in slices(batches, "data"):
+        for batch in slices(batches, "data", sparse_linear.TEXT_AT_ONCE):
             scores, sizes = sparse_linear.scores(model.weights, batch.column("data"), STEMS)
             reached = _chance(scores - model.thresholds[:, None]) * (sizes > 0)
             yield pa.RecordBatch.from_arrays(

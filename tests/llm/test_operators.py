@@ -7,10 +7,12 @@ import uuid
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from stormwatch.llm import exact_dedup, language, main_text, mixing, neighbours, packing, repeats, simhash, token_files, toxicity
+from stormwatch.llm.batches import map_batches
 from stormwatch.llm.components import connected_components
 from stormwatch.llm.tokens import TextEncoder, text_encoder, tokenizer_file
 from stormwatch.session import new_work_dir
@@ -56,6 +58,15 @@ def test_token_files_hold_every_text(spark, docs, work_dir):
     assert len(ids) == len(mask) == 64 and not ids.flags.owndata
 
 
+def test_workers_forget_the_words_of_finished_steps(spark, docs):
+    def remembered(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([text_encoder.cache_info().currsize])], names=["encoders"])
+
+    packing.pack_documents(docs, tokenizer_file()).collect()
+    assert {r.encoders for r in map_batches(docs.select("doc_id"), remembered, "encoders long").collect()} == {0}
+
+
 def test_ids_do_not_depend_on_earlier_texts():
     encoder = TextEncoder(tokenizer_file())
     for text in ("x foo) \"word\" 5% it's a", "x foo). \"word\", 5%. it's! a... foo, foo"):
