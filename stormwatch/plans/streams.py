@@ -38,9 +38,9 @@ def stream_alarm_events(spark: SparkSession, data_dir: str, work_dir: str | None
                         now: dt.datetime | None = None) -> DataFrame:
     """Stream valid alarms into a new events table (one row per id) and return it."""
     work = work_dir or new_work_dir(spark, "stream-events")
-    events = mon.append_events(mon.decoded_stream(_topic(spark, data_dir)), ParquetTable(f"{work}/events"),
+    events = mon.append_events(mon.decoded_stream(_topic(spark, data_dir), copies=True), ParquetTable(f"{work}/events"),
                                f"{work}/checkpoints/events", None, now)
-    rejects = mon.quarantine_records(mon.decoded_stream(_topic(spark, data_dir)),
+    rejects = mon.quarantine_records(mon.rejected_stream(_topic(spark, data_dir)),
                                      ParquetTable(f"{work}/rejected_records"), f"{work}/checkpoints/rejects", None)
     mon.run_until_done([events, rejects])
     return read_events_table(spark, ParquetTable(f"{work}/events"))

@@ -137,6 +137,22 @@ def test_monitor_runs_both_queries(spark, late_topic, work_dir):
     assert "updated_at" in hourly.columns
 
 
+def test_monitor_remembers_ids_and_rejects_but_not_every_record(spark, work_dir):
+    rows = [(k, k, "s1") for k in range(6)] + [(6, 6, "a station id that is too long")]
+    for i in range(2):  # the second file delivers every record again
+        _write_file(spark, f"{work_dir}/topic", f"f{i}", rows, 1_700_000_000 + 100 * i)
+    raw = read_records(spark, f"{work_dir}/topic", stream=True, max_files_per_trigger=1)
+    targets = mon.MonitorTargets(ParquetTable(f"{work_dir}/events"), ParquetTable(f"{work_dir}/hourly"),
+                                 ParquetTable(f"{work_dir}/rej"), None, f"{work_dir}/ck")
+    queries = mon.run_monitor(raw, targets, every=None, exact=True)
+    mon.run_until_done(queries)
+    detail, rejects, _ = [[op["numRowsTotal"] for op in q.recentProgress[-1]["stateOperators"]] for q in queries]
+    assert detail == [6] and rejects == [1]
+    assert spark.read.parquet(targets.events.path).count() == 6
+    assert [r.record_offset for r in spark.read.parquet(targets.rejected_records.path).collect()] == [6]
+    assert spark.read.parquet(targets.hourly.path).first().alarm_count == 7
+
+
 def test_console_monitor_prints_alarms_and_sorted_aggregate(spark, late_topic, work_dir, capfd):
     raw = read_records(spark, late_topic, stream=True)
     keep = ParquetTable(f"{work_dir}/kept")
