@@ -73,6 +73,33 @@ def test_ids_do_not_depend_on_earlier_texts():
         assert encoder.encode([text])[0].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_at_line_ends_are_encoded_once():
+    encoder = TextEncoder(tokenizer_file())
+    encoder.encode(["x one two\nthree four$$$"])
+    whole, asked = encoder.tokenizer, []
+
+    class Recorder:
+        model = whole.model
+
+        def encode_batch_fast(self, pieces, **options):
+            asked.extend(pieces)
+            return whole.encode_batch_fast(pieces, **options)
+
+    encoder.tokenizer = Recorder()
+    text = "x two one\nthree four$$$ two$$$\nthree"
+    assert encoder.encode([text])[0].tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert asked == ["x"]
+
+
+def test_ids_are_those_of_the_tokenizer_for_any_mix_of_signs_and_spaces():
+    random = np.random.default_rng(5)
+    signs = ["a", "B", "é", "漢", "'s", "'", "1", ".", ")", "_", "\u0301", " ", " ", " ", "\n", "\n", "\t", "\u00a0", "\x1c"]
+    texts = ["".join(random.choice(signs, size)) for size in random.integers(0, 30, 3000)] + [None]
+    encoder = TextEncoder(tokenizer_file())
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert ids.tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
 def test_exact_duplicates_across_batches(spark, docs):
     index = exact_dedup.DigestIndex(spark, f"digests_{uuid.uuid4().hex}", new_work_dir(spark, "index"), buckets=4)
     rows = exact_dedup.deduplicate(docs, index).collect()
