@@ -50,18 +50,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 @whole_rows
 def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of all equal texts."""
+    """Keep one row of all equal texts.
+
+    Texts are shuffled once, whatever the number of rows that go; of a row that is there
+    several times, one stays.
+    """
     index = exact_dedup.DigestIndex(spark, f"digest_index_{uuid.uuid4().hex}", new_work_dir(spark, "digest-index"))
     marked = exact_dedup.deduplicate(docs, index)
-    per_row = marked.groupBy("doc_id", "text_sha256").agg(F.max("kept").alias("stays"), F.count("*").alias("rows"))
-    per_row.where("NOT stays OR rows > 1").write.parquet(folder := new_work_dir(spark, "equal-texts"))
-    touched = spark.read.parquet(folder).select(F.col("doc_id").alias("id"), F.col("text_sha256").alias("sha"), "stays")
+    per_row = marked.groupBy(F.concat_ws(":", "doc_id", "text_sha256").alias("row")).agg(F.max("kept").alias("stays"))
+    per_row.where("NOT stays").select("row").write.parquet(folder := new_work_dir(spark, "equal-texts"))
     digest = F.sha2(exact_dedup.folded(F.col("text")), 256)
-    met = docs.withColumn("digest", digest).join(touched, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("sha")), "left")
-    alone = met.where("stays IS NULL").select(docs.columns)
-    # The same row several times: one of them stays.
-    repeated = met.where("stays").dropDuplicates(["doc_id", "digest"]).select(docs.columns)
-    return alone.unionByName(repeated)
+    rows = docs.withColumn("row", F.concat_ws(":", "doc_id", digest)).dropDuplicates(["row"])
+    return rows.join(spark.read.parquet(folder), "row", "left_anti").select(docs.columns)
 
 
 @whole_rows

@@ -1,7 +1,7 @@
 """The corpus pipeline over a small made-up corpus, and over an empty one."""
 
 import corpus_pipeline
-from tests.llm.test_operators import TEXTS, _text
+from tests.llm.test_operators import LOWER, TEXTS, _text
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -38,3 +38,18 @@ def test_an_empty_corpus_passes_through(spark, work_dir):
     spark.createDataFrame([], DOCS).write.parquet(f"{work_dir}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{work_dir}/labels.parquet")
     assert corpus_pipeline.run(spark, work_dir).count() == 0
+
+
+def test_equal_texts_are_removed_with_one_shuffle_of_texts(spark, work_dir):
+    rows = [*TEXTS, *TEXTS[:3], (None, "twice"), (None, "twice")]
+    spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id long, text string, lang string").write.parquet(f"{work_dir}/texts")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if many rows had to go
+    try:
+        found = corpus_pipeline.keep_one_of_equal_texts(spark, spark.read.parquet(f"{work_dir}/texts"), work_dir)
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        kept = [(r.text or "").translate(LOWER) for r in found.collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("text:string") == 1
+    assert sorted(kept) == sorted({(t or "").translate(LOWER) for _, t in rows})
