@@ -72,7 +72,8 @@ def hourly_impact_append_mode(spark: SparkSession, data_dir: str, work_dir: str
     return _impact_log(spark, data_dir, "append", work_dir)
 
 
-def _run_monitor(spark: SparkSession, topic: DataFrame, work: str, now: dt.datetime | None, names: Mapping[str, str]) -> DataFrame:
+def _run_monitor(spark: SparkSession, topic: DataFrame, work: str, now: dt.datetime | None, names: Mapping[str, str],
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Drain ``topic`` into the tables below ``work`` and return the hourly one, under its own column names."""
     hourly = VersionedTable(f"{work}/hourly", names)
     targets = mon.MonitorTargets(
@@ -82,7 +83,7 @@ def _run_monitor(spark: SparkSession, topic: DataFrame, work: str, now: dt.datet
         rejected_groups=ParquetTable(f"{work}/rejected_groups"),
         checkpoints=f"{work}/checkpoints",
     )
-    mon.run_until_done(mon.run_monitor(topic, targets, every=None, now=now, field_names=names))
+    mon.drain_monitor(topic, targets, f"{work}/decoded", now=now, field_names=names, max_files_per_trigger=max_files_per_trigger)
     if table_exists(spark, hourly):
         rows = read_table(spark, hourly)
     else:
@@ -104,7 +105,8 @@ def monitor_existing_topic(spark: SparkSession, topic: str, work_dir: str | None
     resumes behind the records already taken.  Returns the hourly table as it is stored.
     """
     raw = read_records(spark, topic, stream=True, max_files_per_trigger=max_files_per_trigger)
-    return _run_monitor(spark, raw, work_dir or new_work_dir(spark, "monitor-existing"), now, LEGACY_FIELD_NAMES)
+    return _run_monitor(spark, raw, work_dir or new_work_dir(spark, "monitor-existing"), now, LEGACY_FIELD_NAMES,
+                        max_files_per_trigger)
 
 
 def console_alarm_monitor(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stormwatch.operators import quality
 from stormwatch.plans import alarms, streams
 from stormwatch.plans.impact import topic_hourly_impact
+from stormwatch.streaming import monitor as mon
 
 KEY = ["window_start", "municipality", "state"]
 
@@ -43,3 +44,11 @@ def test_monitor_hourly_table_matches_batch(spark, sf001, work_dir):
     assert far.count() == 0
     events = spark.read.parquet(f"{work_dir}/events")
     assert events.count() == events.select("alarm_id").distinct().count()
+
+
+def test_monitor_parses_each_message_once(spark, sf001, work_dir, monkeypatch):
+    parsed = []
+    decode = mon.decode_alarms
+    monkeypatch.setattr(mon, "decode_alarms", lambda records, *a, **k: parsed.append(records) or decode(records, *a, **k))
+    streams.monitor_alarms(spark, sf001, work_dir=work_dir)
+    assert len(parsed) == 1
